@@ -31,6 +31,7 @@ def build_session(master: str = "local[*]", app_name: str = "hourvault", shuffle
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .getOrCreate()
     )
@@ -66,3 +67,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably so iterative plans do not grow and survive executor loss."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_parallelism(spark: SparkSession) -> int:
+    """Writer tasks for a partitioned write: at least one per core so that many small
+    partition files are opened in parallel; the cluster's shuffle setting wins when larger."""
+    cores = spark.sparkContext.defaultParallelism
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(cores, shuffle)
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than cores before CPU-heavy parsing.
+
+    Large inputs already arrive as many splits and are left alone (no shuffle of raw
+    text); a handful of big files is round-robined over the cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
