@@ -50,7 +50,7 @@ def rejects_root(lake: str) -> str:
     return f"{lake.rstrip('/')}/{REJECTS_DIR}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -79,7 +79,7 @@ def append_curated(rows: DataFrame, lake: str) -> None:
 def read_curated(spark: SparkSession, lake: str) -> DataFrame:
     """The curated folder read with its declared schema (no inference), in table order."""
     root = curated_root(lake)
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], CURATED_SCHEMA)
     df = spark.read.schema(CURATED_SCHEMA).option("basePath", root).parquet(root)
     return with_location_default(df).select(*CURATED_COLUMNS)
@@ -106,7 +106,7 @@ def register_curated_table(spark: SparkSession, lake: str, name: str = TABLE_NAM
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
         f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{location}'"
     )
-    if _exists(spark, location):
+    if path_exists(spark, location):
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
@@ -185,7 +185,7 @@ def write_raw_objects(docs: DataFrame, lake: str) -> None:
 def read_raw_zone(spark: SparkSession, lake: str) -> DataFrame:
     """The raw zone as (object_key, body, archived_at); archived_at is the file's write time."""
     root = raw_root(lake)
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], "object_key string, body string, archived_at timestamp")
     df = spark.read.schema(_RAW_READ_SCHEMA).option("basePath", root).text(root)
     capture = F.try_to_timestamp(
@@ -204,7 +204,7 @@ def read_raw_zone(spark: SparkSession, lake: str) -> DataFrame:
 
 def read_ledger(spark: SparkSession, lake: str) -> DataFrame:
     root = ledger_root(lake)
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(root)
 
