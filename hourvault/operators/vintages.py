@@ -73,15 +73,20 @@ def first_forecast(wf: DataFrame) -> DataFrame:
 DEFAULT_AS_OF = dt.datetime(2026, 2, 15, 0, 0)
 
 
-def forecast_as_of(wf: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def forecast_as_of(
+    wf: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, prune_partitions: bool = False
+) -> DataFrame:
     """What was known at ``as_of`` (UTC) about hours at or after it: the newest vintage then.
 
-    Both bounds are plain column predicates, so they reach the scan; on a table
-    partitioned by valid date the valid-time bound also prunes partitions.
+    Both bounds are plain column predicates, so they reach the scan as pushed filters.
+    A filter on the valid time alone cannot skip partition directories; with
+    ``prune_partitions`` the equivalent bound on the valid-date partition columns is
+    added, which is exact only for tables whose partition values were derived from the
+    valid time (as every load of this engine does).
     """
     bound = F.lit(as_of).cast("timestamp")
     known = wf.where((F.col("capture_datetime_utc") <= bound) & (F.col("valid_datetime_utc") >= bound))
-    if "valid_year" in wf.columns:
+    if prune_partitions:
         known = known.where(F.make_date("valid_year", "valid_month", "valid_day") >= F.to_date(bound))
     return latest_series(known)
 
