@@ -82,9 +82,30 @@ def _canonical_and_digest(payloads: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"document": docs, "file_digest": digests})
 
 
+@F.pandas_udf(T.StringType())
+def _digest_only(payloads: pd.Series) -> pd.Series:
+    docs = (canonical_document(p) for p in payloads)
+    return pd.Series([None if d is None else digest_text(d) for d in docs], dtype=object)
+
+
+@F.pandas_udf(T.StringType())
+def _document_only(payloads: pd.Series) -> pd.Series:
+    return pd.Series([canonical_document(p) for p in payloads], dtype=object)
+
+
 def document_and_digest(payload: Column) -> Column:
     """Struct(document, file_digest): the stripped canonical document and its content digest.
 
     Both are NULL when the payload is not a JSON object.
     """
     return _canonical_and_digest(payload)
+
+
+def content_digest(payload: Column) -> Column:
+    """The content digest alone (NULL when not a JSON object); keeps large documents off the shuffle."""
+    return _digest_only(payload)
+
+
+def stripped_document(payload: Column) -> Column:
+    """The stored form of a payload: canonical JSON without the volatile field (NULL when not an object)."""
+    return _document_only(payload)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourvault.functions.documents import document_and_digest, is_json_object, parse_hourly
+from hourvault.functions.documents import content_digest, is_json_object, parse_hourly, stripped_document
 from hourvault.functions.naming import capture_file_name, capture_minute
 from hourvault.sources.tables import distinct_fetches
 
@@ -17,15 +17,17 @@ def named_attempts(fetches: DataFrame) -> DataFrame:
     """Distinct attempts with their document name, capture minute and a success flag.
 
     An attempt succeeds when the status is 200 and the body parses as a JSON object.
+    The body is checked where it is read and then dropped, so de-duplicating copies of
+    an attempt shuffles only narrow rows.
     """
-    f = distinct_fetches(fetches)
     body_ok = is_json_object(parse_hourly(F.col("payload"), ()))
-    return f.select(
-        "fetch_id", "run_at", "location_name", "attempt", "requested_at", "http_status", "error", "payload",
+    narrow = fetches.select(
+        "fetch_id", "run_at", "location_name", "attempt", "requested_at", "http_status", "error",
         capture_file_name(F.col("location_name"), F.col("requested_at")).alias("file_name"),
         capture_minute(F.col("requested_at")).alias("capture_datetime_utc"),
         ((F.col("http_status") == 200) & F.coalesce(body_ok, F.lit(False))).alias("succeeded"),
     )
+    return distinct_fetches(narrow)
 
 
 def capture_file_names(fetches: DataFrame) -> DataFrame:
@@ -34,19 +36,35 @@ def capture_file_names(fetches: DataFrame) -> DataFrame:
 
 
 def digested_attempts(fetches: DataFrame) -> DataFrame:
-    """Named attempts plus the stripped canonical document and its digest (NULL if not an object)."""
-    a = distinct_fetches(fetches).select(
+    """Distinct named attempts with the content digest of their payload (NULL if not an object).
+
+    The digest is computed where the payload is read; only the narrow row is shuffled to
+    drop repeated copies of an attempt.
+    """
+    narrow = fetches.select(
         "fetch_id", "run_at", "location_name", "attempt", "requested_at", "http_status",
         capture_file_name(F.col("location_name"), F.col("requested_at")).alias("file_name"),
         capture_minute(F.col("requested_at")).alias("capture_datetime_utc"),
-        document_and_digest(F.col("payload")).alias("d"),
+        content_digest(F.col("payload")).alias("file_digest"),
+    )
+    return distinct_fetches(narrow)
+
+
+def documents_of(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(fetch_id, location_name, capture_datetime_utc, document) of the chosen fetch ids only."""
+    picked = fetches.join(chosen.select("fetch_id").distinct(), "fetch_id", "left_semi")
+    return distinct_fetches(picked.select("fetch_id", "location_name", "requested_at", "payload")).select(
+        "fetch_id",
+        "location_name",
+        capture_minute(F.col("requested_at")).alias("capture_datetime_utc"),
+        stripped_document(F.col("payload")).alias("document"),
     )
-    return a.select("*", "d.document", "d.file_digest").drop("d")
 
 
 def strip_volatile(fetches: DataFrame) -> DataFrame:
     """Each JSON-object payload without its top-level generation time."""
-    return digested_attempts(fetches).where(F.col("document").isNotNull()).select("fetch_id", "document")
+    docs = fetches.select("fetch_id", stripped_document(F.col("payload")).alias("document"))
+    return distinct_fetches(docs.where(F.col("document").isNotNull()))
 
 
 def content_digests(fetches: DataFrame) -> DataFrame:

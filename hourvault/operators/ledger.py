@@ -146,7 +146,7 @@ def classify_runs(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
         "fetch_id", "run_at", "location_name", "file_name",
         F.when(F.col("_ok"), F.col("file_digest")).alias("file_digest"),
         status.alias("status"),
-        "requested_at", "capture_datetime_utc", "document",
+        "requested_at", "capture_datetime_utc",
     )
 
 

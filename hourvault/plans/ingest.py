@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourvault.functions.documents import document_and_digest
-from hourvault.operators.fetches import digested_attempts
+from hourvault.functions.documents import content_digest
+from hourvault.operators.fetches import digested_attempts, documents_of
 from hourvault.operators.ledger import classify_runs, ledger_after, new_ledger_rows, with_object_keys
 from hourvault.plans.load import curate_missing, loaded_rows_of
 from hourvault.schemas import LEDGER_SCHEMA
@@ -33,12 +33,23 @@ def seed_ledger(spark: SparkSession, lake: str, initial: DataFrame) -> None:
         lk.append_ledger(initial, lake)
 
 
-def _archive_and_log(spark: SparkSession, new: DataFrame, lake: str, name: str) -> DataFrame:
+def accepted_documents(fetches: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored form and object key of each accepted fetch, read back from the fetch log.
+
+    Only accepted attempts have their payload re-read and rewritten; classification
+    itself never carries documents.
+    """
+    docs = documents_of(fetches, new)
+    return cut_lineage(docs.join(new.select("fetch_id", "object_key"), "fetch_id"))
+
+
+def _archive_and_log(spark: SparkSession, fetches: DataFrame, new: DataFrame, lake: str, name: str) -> DataFrame:
     """Sinks for accepted documents, in order: raw archive, ledger, curated load."""
-    lk.write_raw_objects(new.select("location_name", "capture_datetime_utc", "document"), lake)
+    docs = accepted_documents(fetches, new)
+    lk.write_raw_objects(docs.select("location_name", "capture_datetime_utc", "document"), lake)
     logged = lk.read_ledger(spark, lake).select("file_name")
     lk.append_ledger(new_ledger_rows(new).join(logged, "file_name", "left_anti"), lake)
-    return curate_missing(spark, new.select("object_key", F.col("document").alias("body")), lake, name)
+    return curate_missing(spark, docs.select("object_key", F.col("document").alias("body")), lake, name)
 
 
 def ingest_run(
@@ -63,7 +74,7 @@ def ingest_run(
     new = classified.where(F.col("status") == "new")
     if not new.isEmpty():
         lk.register_curated_table(spark, lake, name)
-        _archive_and_log(spark, new, lake, name)
+        _archive_and_log(spark, rows, new, lake, name)
     return classified.select(*RUN_COLUMNS)
 
 
@@ -76,9 +87,10 @@ def raw_archive(spark: SparkSession, fetches: DataFrame, initial_ledger: DataFra
     """Archive every accepted document and report (object_key, digest of the stored body)."""
     configure(spark)
     new = classify_all_runs(fetches, initial_ledger).where(F.col("status") == "new")
-    lk.write_raw_objects(new.select("location_name", "capture_datetime_utc", "document"), lake)
+    docs = accepted_documents(fetches, new)
+    lk.write_raw_objects(docs.select("location_name", "capture_datetime_utc", "document"), lake)
     stored = lk.read_raw_zone(spark, lake)
-    return stored.select("object_key", document_and_digest(F.col("body"))["file_digest"].alias("file_digest"))
+    return stored.select("object_key", content_digest(F.col("body")).alias("file_digest"))
 
 
 def ledger_after_runs(spark: SparkSession, fetches: DataFrame, initial_ledger: DataFrame, lake: str) -> DataFrame:
@@ -121,7 +133,7 @@ def replay_ingest_backfill(
     if not classified.isEmpty():
         new = classified.where(F.col("status") == "new")
         if not new.isEmpty():
-            _archive_and_log(spark, new, lake, name)
+            _archive_and_log(spark, pending, new, lake, name)
         classified.select(
             "fetch_id", "run_at", "location_name", "file_name", "file_digest", "status",
             "requested_at", "object_key",
