@@ -126,29 +126,27 @@ def vintage_vs_latest(wf: DataFrame) -> DataFrame:
     """Pairs of an earlier vintage's value and the latest value for the same hour.
 
     Only vintages captured before the latest one and not after the valid time, with
-    both values present. ``lead_day`` is whole days from capture to valid time.
+    both values present. ``lead_day`` is whole days from capture to valid time. The
+    latest capture and value come from window aggregates over each (location, valid
+    hour), so the vintage reduction is computed once and nothing is joined.
     """
-    values = vintage_values(wf)
-    latest = latest_series(wf).select(
-        *KEY,
-        F.col("capture_datetime_utc").alias("latest_capture"),
-        F.col("temperature_2m_celsius").alias("latest_temperature"),
+    w = Window.partitionBy(*KEY)
+    values = vintage_values(wf).select(
+        "*",
+        F.max("capture_datetime_utc").over(w).alias("latest_capture"),
+        F.max_by("temperature_2m_celsius", "capture_datetime_utc").over(w).alias("latest_temperature"),
     )
     lead_seconds = F.unix_seconds("valid_datetime_utc") - F.unix_seconds("capture_datetime_utc")
-    return (
-        values.join(latest, KEY)
-        .where(
-            (F.col("capture_datetime_utc") < F.col("latest_capture"))
-            & (F.col("valid_datetime_utc") >= F.col("capture_datetime_utc"))
-            & F.col("temperature_2m_celsius").isNotNull()
-            & F.col("latest_temperature").isNotNull()
-        )
-        .select(
-            "location_name",
-            F.floor(lead_seconds / 86400).cast("int").alias("lead_day"),
-            F.col("temperature_2m_celsius").alias("x"),
-            F.col("latest_temperature").alias("y"),
-        )
+    return values.where(
+        (F.col("capture_datetime_utc") < F.col("latest_capture"))
+        & (F.col("valid_datetime_utc") >= F.col("capture_datetime_utc"))
+        & F.col("temperature_2m_celsius").isNotNull()
+        & F.col("latest_temperature").isNotNull()
+    ).select(
+        "location_name",
+        F.floor(lead_seconds / 86400).cast("int").alias("lead_day"),
+        F.col("temperature_2m_celsius").alias("x"),
+        F.col("latest_temperature").alias("y"),
     )
 
 
