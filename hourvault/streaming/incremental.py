@@ -23,11 +23,39 @@ def _not_yet_loaded(batch: DataFrame, name: str) -> DataFrame:
     """
     spark = batch.sparkSession
     keyed = batch.select("object_key", "body", *key_lineage(F.col("object_key")))
-    loaded = lk.curated_table(spark, name).select(*LINEAGE).distinct()
+    loaded = lineage_of_locations(spark, keyed.select("location_name"), name)
     cond = [keyed[c].eqNullSafe(loaded[c]) for c in LINEAGE]
     return keyed.join(loaded, cond, "left_anti").select("object_key", "body")
 
 
+# Up to this many distinct locations in a micro-batch are pushed to the table scan as a
+# static partition filter; beyond it the lookup falls back to a semi-join.
+MAX_PRUNING_LOCATIONS = 10_000
+
+
+def lineage_of_locations(spark: SparkSession, locations: DataFrame, name: str) -> DataFrame:
+    """Distinct lineage triples already in the table, for the given locations only.
+
+    The distinct location names of a micro-batch are few (bounded by the locations the
+    engine fetches), so they are applied as a partition filter and the scan reads only
+    those locations' directories. The empty location lives in the default (NULL) partition.
+    """
+    table = spark.table(name).select(*LINEAGE)
+    names = locations.distinct().limit(MAX_PRUNING_LOCATIONS + 1).collect()
+    values = [r["location_name"] for r in names]
+    if len(values) <= MAX_PRUNING_LOCATIONS:
+        named = [v for v in values if v]
+        wanted = F.col("location_name").isin(named) if named else F.lit(False)
+        if "" in values or None in values:
+            wanted = wanted | F.col("location_name").isNull()
+        scoped = table.where(wanted)
+    else:
+        scoped = table.join(locations.distinct(), "location_name", "left_semi").unionByName(
+            table.where(F.col("location_name").isNull())
+        )
+    return scoped.withColumn("location_name", F.coalesce(F.col("location_name"), F.lit(""))).distinct()
+
+
 def load_batch(batch: DataFrame, lake: str, name: str) -> None:
     """One micro-batch: flatten unseen objects, append, quarantine rejects, refresh."""
     spark = batch.sparkSession
