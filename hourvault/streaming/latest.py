@@ -1,7 +1,7 @@
 """Streaming latest forecast: a merge-on-read table of the newest vintage per hour.
 
 Each micro-batch reduces its rows to vintage values (location, valid, capture), appends
-them to a vintage log, and recomputes the latest row only for the keys it touched from
+them to a vintage log partitioned by location, and recomputes the latest row only for the keys it touched from
 that log. The recomputed rows are appended to the output log under the batch id;
 readers take the newest version per key. An older capture arriving late can never win
 because the latest row is always recomputed from all vintages of the key.
@@ -11,11 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourvault.operators.vintages import KEY, latest_forecast, usable_rows
 from hourvault.session import configure, cut_lineage
 from hourvault.streaming.common import append_versioned, newest_versions, run_available
 
+VINTAGE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("valid_datetime_utc", T.TimestampType()),
+        T.StructField("capture_datetime_utc", T.TimestampType()),
+        T.StructField("temperature_2m_celsius", T.DoubleType()),
+        T.StructField("_batch", T.LongType()),
+        T.StructField("location_name", T.StringType()),
+    ]
+)
+
 LATEST_COLUMNS = ("location_name", "valid_datetime_utc", "capture_datetime_utc", "temperature_2m_celsius", "vintages")
 
 
@@ -40,9 +51,22 @@ class LatestMerger:
         )
         if values.isEmpty():
             return
-        append_versioned(values, self.vintage_path, batch_id)
+        (
+            values.withColumn("_batch", F.lit(batch_id).cast("long"))
+            .write.mode("append")
+            .partitionBy("location_name")
+            .parquet(self.vintage_path)
+        )
         touched = values.select(*KEY).distinct()
-        history = spark.read.parquet(self.vintage_path).drop("_batch").join(touched, KEY, "left_semi")
+        # Only the touched locations' directories of the vintage log are read.
+        locations = [r["location_name"] for r in touched.select("location_name").distinct().collect()]
+        history = (
+            spark.read.schema(VINTAGE_LOG_SCHEMA)
+            .parquet(self.vintage_path)
+            .where(F.col("location_name").isin(locations))
+            .drop("_batch")
+            .join(touched, KEY, "left_semi")
+        )
         append_versioned(latest_forecast(history).select(*LATEST_COLUMNS), self.output_path, batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame:
