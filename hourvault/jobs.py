@@ -80,6 +80,10 @@ def fetch_failure_report(spark: SparkSession, d: str) -> DataFrame:
     return fetches.fetch_failure_report(_fetches(spark, d))
 
 
+def fetch_latency(spark: SparkSession, d: str) -> DataFrame:
+    return fetches.fetch_latency(_fetches(spark, d))
+
+
 def strip_volatile(spark: SparkSession, d: str) -> DataFrame:
     return fetches.strip_volatile(_fetches(spark, d))
 
@@ -193,6 +197,10 @@ def daily_precipitation_totals(spark: SparkSession, d: str) -> DataFrame:
     return archive.daily_precipitation_totals(_raw(spark, d))
 
 
+def daily_wind_summary(spark: SparkSession, d: str) -> DataFrame:
+    return archive.daily_wind_summary(_raw(spark, d))
+
+
 def archive_ledger_reconcile(spark: SparkSession, d: str) -> DataFrame:
     return archive.archive_ledger_reconcile(_raw(spark, d), _ledger(spark, d))
 

@@ -113,3 +113,20 @@ def fetch_failure_report(fetches: DataFrame) -> DataFrame:
     return attempts.join(lost, ["location_name", "kind"], "left").select(
         "location_name", "kind", "attempts", F.coalesce(F.col("lost_runs"), F.lit(0)).cast("long").alias("lost_runs")
     )
+
+
+def fetch_latency(fetches: DataFrame) -> DataFrame:
+    """Per location: runs, runs that succeeded, runs that needed a retry, and seconds from the
+    scheduled run to the first successful request (mean and max over succeeded runs)."""
+    runs = named_attempts(fetches).groupBy("run_at", "location_name").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.min(F.when(F.col("succeeded"), F.col("requested_at"))).alias("first_success"),
+    )
+    wait = (F.unix_micros("first_success") - F.unix_micros("run_at")) / 1e6
+    return runs.groupBy("location_name").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count("first_success").alias("succeeded_runs"),
+        F.count_if(F.col("attempts") > 1).alias("retried_runs"),
+        F.avg(wait).alias("mean_seconds_to_success"),
+        F.max(wait).alias("max_seconds_to_success"),
+    )
