@@ -140,3 +140,33 @@ def replay_ingest_backfill(
         ).write.mode("append").parquet(status_path)
     accepted = spark.read.parquet(status_path).where(F.col("status") == "new")
     return loaded_rows_of(spark, accepted, name)
+
+
+def hourly_run(
+    spark: SparkSession,
+    staged_config: DataFrame,
+    run_at: dt.datetime,
+    lake: str,
+    transport,
+    initial_ledger: DataFrame | None = None,
+    name: str = lk.TABLE_NAME,
+) -> DataFrame:
+    """A complete hourly run: validate config, plan and fetch requests, then ingest the replies.
+
+    The fetched attempts are appended to the lake's fetch log first and every later step
+    reads that copy, so no request is sent twice however often the plan is evaluated.
+    """
+    from hourvault.operators.acquire import fetch_forecasts
+    from hourvault.operators.config import config_load, request_plan
+    from hourvault.schemas import FETCH_SCHEMA
+
+    configure(spark)
+    plan = request_plan(config_load(staged_config, run_at))
+    log_path = f"{lake.rstrip('/')}/fetch_log"
+    fetch_forecasts(plan, run_at, transport).write.mode("append").parquet(log_path)
+    fetched = spark.read.schema(FETCH_SCHEMA).parquet(log_path).where(
+        F.col("run_at") == F.lit(run_at).cast("timestamp")
+    )
+    if initial_ledger is None:
+        initial_ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    return ingest_run(spark, fetched, initial_ledger, lake, run_at, name)
