@@ -271,16 +271,20 @@ SELECT location_name, valid_year, valid_month,
        count(*) AS rows,
        count(DISTINCT capture_datetime_utc) AS vintages,
        avg(temperature_2m_celsius) AS mean_temp
-FROM weather_forecast
+FROM {table}
 WHERE valid_year IS NOT NULL
 GROUP BY location_name, valid_year, valid_month
 """
 
 
 def curated_sql(spark: SparkSession, d: str, sql_text: str = DEFAULT_CURATED_SQL) -> DataFrame:
-    """Register the curated data set as table ``weather_forecast`` and run SQL text over it."""
+    """Register the curated data set as table ``weather_forecast`` and run SQL text over it.
+
+    ``{table}`` in the text stands for the table's fully qualified name; the short name
+    works too unless a temporary view of that name exists in the session.
+    """
     _curated_copy(spark, d, "sql")
-    return spark.sql(sql_text)
+    return spark.sql(sql_text.replace("{table}", lk.TABLE_NAME))
 
 
 def incremental_load(spark: SparkSession, d: str) -> DataFrame:

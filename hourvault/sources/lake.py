@@ -26,7 +26,9 @@ from hourvault.sources.tables import with_location_default
 CURATED_DIR = "forecast_curated"
 LEDGER_DIR = "ledger"
 REJECTS_DIR = "rejects"
-TABLE_NAME = "weather_forecast"
+# The curated table, named with its catalog and database so a temporary view of the
+# same short name in the calling session cannot shadow it.
+TABLE_NAME = "spark_catalog.default.weather_forecast"
 
 RAW_PARTITIONS = ("location_name", "capture_year", "capture_month", "capture_day", "capture_hour", "capture_minute")
 _RAW_READ_SCHEMA = T.StructType(
