@@ -14,7 +14,6 @@ UTC_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -25,11 +24,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "hourvault", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str = "local[*]", app_name: str = "hourvault", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A session for local runs and tests; clusters pass their own session to the jobs."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

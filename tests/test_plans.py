@@ -63,3 +63,19 @@ def test_dedup_and_compaction(spark, odd):
     assert compacted.count() == wf.count() + 500
     deduped = maintenance.curated_dedup(spark)
     assert deduped.count() == wf.distinct().count()
+
+
+def test_backfill_resumes_after_a_stop(spark, data_root):
+    # sf0.1 spans two days of hourly runs, so the stop falls between them.
+    fetches = tables.forecast_fetches(spark, f"{data_root}/sf0.1")
+    log = tables.ingestion_log(spark, f"{data_root}/sf0.1")
+    first_day = fetches.agg(F.min(F.to_date("run_at"))).first()[0]
+    assert fetches.select(F.to_date("run_at")).distinct().count() == 2
+    whole = tempfile.mkdtemp(prefix="lake-")
+    expected = ingest.replay_ingest_backfill(spark, fetches, log, whole).toPandas()
+    stopped = tempfile.mkdtemp(prefix="lake-")
+    # The first call sees only the first day's runs, as if the job stopped after it.
+    ingest.replay_ingest_backfill(spark, fetches.where(F.to_date("run_at") == F.lit(first_day)), log, stopped)
+    resumed = ingest.replay_ingest_backfill(spark, fetches, log, stopped).toPandas()
+    assert differences(resumed, expected) == []
+    assert lk.read_ledger(spark, stopped).count() == lk.read_ledger(spark, whole).count()
