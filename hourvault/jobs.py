@@ -238,7 +238,7 @@ def register_curated_table(spark: SparkSession, d: str) -> DataFrame:
 def load_all_variables(spark: SparkSession, d: str) -> DataFrame:
     lake = work_dir(spark, "all-variables")
     load.load_all_variables(spark, _raw(spark, d), lake)
-    return spark.read.parquet(f"{lake}/forecast_all_variables")
+    return load.read_all_variables(spark, lake)
 
 
 def _curated_copy(spark: SparkSession, d: str, label: str) -> str:

@@ -16,7 +16,7 @@ WITH k AS (
   FROM raw_objects
 ), l AS (
   SELECT location_name, epoch_us(archived_at - capture_datetime_utc) / 1e6 AS lag
-  FROM k WHERE capture_datetime_utc IS NOT NULL
+  FROM k WHERE capture_datetime_utc IS NOT NULL AND location_name <> ''
 )
 SELECT location_name, count(*) AS n_objects, max(lag) AS max_lag_seconds, count(*) FILTER (WHERE lag > 3600) AS n_late
 FROM l GROUP BY location_name

@@ -115,3 +115,8 @@ def hourly_struct(variables=HOURLY_VARIABLES) -> T.StructType:
             T.StructField("_corrupt_record", T.StringType()),
         ]
     )
+
+ALL_VARIABLE_SCHEMA = T.StructType(
+    list(CURATED_SCHEMA.fields)
+    + [T.StructField(CURATED_VARIABLE_NAMES[v], T.DoubleType()) for v in HOURLY_VARIABLES if v != "temperature_2m"]
+)
