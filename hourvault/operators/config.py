@@ -33,7 +33,7 @@ def _checked(staged: DataFrame) -> DataFrame:
     )
 
 
-def _name_verdicts(checked: DataFrame) -> DataFrame:
+def _name_consistency(checked: DataFrame) -> DataFrame:
     variant = F.struct("_lat6", "_lon6", *HOURLY_VARIABLES)
     return (
         checked.where(F.col("_invalid").isNull())
@@ -53,9 +53,9 @@ def config_load(staged: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     Coordinates are rounded half away from zero to six decimals and stored as
     DECIMAL(9,6); missing audit times default to ``now``.
     """
-    verdicts = _name_verdicts(_checked(staged)).where("_consistent")
+    names = _name_consistency(_checked(staged)).where("_consistent")
     now_lit = F.lit(now).cast("timestamp")
-    return verdicts.select(
+    return names.select(
         "location_name",
         F.col("_v._lat6").cast("decimal(9,6)").alias("latitude"),
         F.col("_v._lon6").cast("decimal(9,6)").alias("longitude"),
@@ -68,8 +68,8 @@ def config_load(staged: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
 def config_rejects(staged: DataFrame) -> DataFrame:
     """Every staged row config_load does not keep, with the first failing reason."""
     checked = _checked(staged)
-    verdicts = _name_verdicts(checked).select("location_name", "_consistent")
-    j = checked.join(verdicts, "location_name", "left")
+    names = _name_consistency(checked).select("location_name", "_consistent")
+    j = checked.join(names, "location_name", "left")
     reason = F.coalesce(
         F.col("_invalid"), F.when(~F.coalesce(F.col("_consistent"), F.lit(True)), F.lit("conflicting_name"))
     )
