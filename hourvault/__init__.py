@@ -1,0 +1 @@
+"""hourvault: ingest, curate and analyse hourly weather forecasts with PySpark."""
