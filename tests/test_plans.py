@@ -79,3 +79,18 @@ def test_backfill_resumes_after_a_stop(spark, data_root):
     resumed = ingest.replay_ingest_backfill(spark, fetches, log, stopped).toPandas()
     assert differences(resumed, expected) == []
     assert lk.read_ledger(spark, stopped).count() == lk.read_ledger(spark, whole).count()
+
+
+def test_scoped_compaction_leaves_other_partitions(spark, odd):
+    wf = tables.weather_forecast(spark, odd)
+    lake = tempfile.mkdtemp(prefix="lake-")
+    lk.register_curated_table(spark, lake)
+    load.insert_curated(wf)
+    load.insert_curated(wf)
+    scope = "valid_year = 2026 AND valid_month = 1"
+    maintenance.compact_partitions(spark, where=scope)
+    files = maintenance.files_per_partition(spark)
+    inside = files.where(scope).agg(F.max("files")).first()[0]
+    outside = files.where(f"NOT ({scope}) AND valid_year IS NOT NULL").agg(F.max("files")).first()[0]
+    assert inside == 1 and outside == 2
+    assert lk.curated_table(spark).count() == 2 * wf.count()
