@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourvault.functions.naming import key_lineage
-from hourvault.operators.curate import flatten_temperature, reject_reasons
+from hourvault.operators.curate import parse_documents, rejects_of_documents, rows_of_documents
 from hourvault.plans.load import insert_curated
 from hourvault.session import configure, cut_lineage
 from hourvault.sources import lake as lk
@@ -59,12 +59,11 @@ def lineage_of_locations(spark: SparkSession, locations: DataFrame, name: str) -
 def load_batch(batch: DataFrame, lake: str, name: str) -> None:
     """One micro-batch: flatten unseen objects, append, quarantine rejects, refresh."""
     spark = batch.sparkSession
-    fresh = cut_lineage(_not_yet_loaded(batch.dropDuplicates(["object_key"]), name))
-    if fresh.isEmpty():
+    docs = cut_lineage(parse_documents(_not_yet_loaded(batch.dropDuplicates(["object_key"]), name)))
+    if docs.isEmpty():
         return
-    rows = flatten_temperature(fresh)
-    insert_curated(rows, name)
-    lk.write_rejects(reject_reasons(fresh), lake)
+    insert_curated(rows_of_documents(docs), name)
+    lk.write_rejects(rejects_of_documents(docs), lake)
     lk.recover_partitions(spark, name)
 
 
