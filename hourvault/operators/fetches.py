@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourvault.functions.documents import content_digest, is_json_object, parse_hourly, stripped_document
 from hourvault.functions.naming import capture_file_name, capture_minute
+from hourvault.session import cut_lineage
 from hourvault.sources.tables import distinct_fetches
 
 # Error text reported for a 200 reply whose body is not a JSON object.
@@ -99,7 +100,9 @@ def failure_kind(http_status, succeeded):
 
 def fetch_failure_report(fetches: DataFrame) -> DataFrame:
     """Per location and failure kind: failed attempts and runs lost to that kind."""
-    a = named_attempts(fetches).withColumn("kind", failure_kind(F.col("http_status"), F.col("succeeded")))
+    a = cut_lineage(
+        named_attempts(fetches).withColumn("kind", failure_kind(F.col("http_status"), F.col("succeeded")))
+    )
     attempts = a.where(F.col("kind").isNotNull()).groupBy("location_name", "kind").agg(
         F.count(F.lit(1)).alias("attempts")
     )
