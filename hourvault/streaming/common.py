@@ -40,6 +40,14 @@ def run_available(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def start_continuous(stream_writer, checkpoint: str, every: str = "1 hour"):
+    """Start the stream with a processing-time trigger and return the running query.
+
+    Uses the same checkpoint as the catch-up runs, so the two modes can alternate.
+    """
+    return stream_writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
 def append_versioned(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 

@@ -10,7 +10,7 @@ from hourvault.operators.curate import parse_documents, rejects_of_documents, ro
 from hourvault.plans.load import insert_curated
 from hourvault.session import configure, cut_lineage
 from hourvault.sources import lake as lk
-from hourvault.streaming.common import run_available
+from hourvault.streaming.common import run_available, start_continuous
 
 LINEAGE = ["raw_object_key", "location_name", "capture_datetime_utc"]
 
@@ -68,15 +68,24 @@ def load_batch(batch: DataFrame, lake: str, name: str) -> None:
 
 
 def incremental_load(
-    spark: SparkSession, raw_stream: DataFrame, lake: str, checkpoint: str, name: str = lk.TABLE_NAME
-) -> DataFrame:
-    """Run the stream of raw objects (object_key, body, archived_at) until caught up.
-
-    Progress is in ``checkpoint``; a restart resumes from it. Returns the curated table.
+    spark: SparkSession,
+    raw_stream: DataFrame,
+    lake: str,
+    checkpoint: str,
+    name: str = lk.TABLE_NAME,
+    every: str | None = None,
+):
+    """Run the stream of raw objects (object_key, body, archived_at).
+
+    Progress is in ``checkpoint``; a restart resumes from it. By default the stream runs
+    until it has caught up and the curated table is returned; with ``every`` (for example
+    ``"1 hour"``) it keeps running on that trigger and the running query is returned.
     """
     configure(spark)
     lk.register_curated_table(spark, lake, name)
     writer = raw_stream.writeStream.foreachBatch(lambda df, batch_id: load_batch(df, lake, name))
+    if every:
+        return start_continuous(writer, checkpoint, every)
     run_available(writer, checkpoint)
     lk.recover_partitions(spark, name)
     return lk.curated_table(spark, name)
