@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hourvault.operators import vintages
@@ -19,7 +20,8 @@ from hourvault.streaming.common import file_stream
 
 def _land(df, folder, parts, order_col):
     """Write ``df`` as ``parts`` files in ``order_col`` order, as arrivals would."""
-    ranked = df.withColumn("_bucket", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    # A single ordered window is fine for the few rows a test lands.
+    ranked = df.withColumn("_bucket", F.ntile(parts).over(Window.orderBy(order_col)))
     for b in range(1, parts + 1):
         ranked.where(F.col("_bucket") == b).drop("_bucket").coalesce(1).write.mode("append").parquet(folder)
 
