@@ -244,9 +244,7 @@ def load_all_variables(spark: SparkSession, d: str) -> DataFrame:
 def _curated_copy(spark: SparkSession, d: str, label: str) -> str:
     """A lake whose registered curated table holds the data set's weather_forecast rows."""
     lake = work_dir(spark, label)
-    lk.register_curated_table(spark, lake)
-    load.insert_curated(_wf(spark, d))
-    lk.recover_partitions(spark)
+    load.append_rows(spark, _wf(spark, d), lake)
     return lake
 
 

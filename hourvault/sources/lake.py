@@ -87,6 +87,14 @@ def read_curated(spark: SparkSession, lake: str) -> DataFrame:
     return with_location_default(df).select(*CURATED_COLUMNS)
 
 
+def table_points_at(spark: SparkSession, lake: str, name: str = TABLE_NAME) -> bool:
+    """True when the catalog table ``name`` exists and its location is this lake's curated folder."""
+    if not spark.catalog.tableExists(name):
+        return False
+    current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").select("data_type").first()
+    return current is not None and current[0].rstrip("/") == _qualified(spark, curated_root(lake))
+
+
 def register_curated_table(spark: SparkSession, lake: str, name: str = TABLE_NAME) -> None:
     """Declare the external partitioned table if absent and make its partitions visible.
 
@@ -96,10 +104,8 @@ def register_curated_table(spark: SparkSession, lake: str, name: str = TABLE_NAM
     another folder, only its catalog entry is replaced; external data is never deleted.
     """
     location = curated_root(lake)
-    if spark.catalog.tableExists(name):
-        current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").select("data_type").first()
-        if current is None or current[0].rstrip("/") != _qualified(spark, location):
-            spark.sql(f"DROP TABLE {name}")
+    if spark.catalog.tableExists(name) and not table_points_at(spark, lake, name):
+        spark.sql(f"DROP TABLE {name}")
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
         return
