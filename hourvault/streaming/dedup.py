@@ -46,6 +46,7 @@ class RunClassifier:
         return newest_versions(log, ["fetch_id"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Stage the batch, then classify every run from its earliest run on."""
         spark = batch.sparkSession
         first_run = batch.agg(F.min("run_at")).first()[0]
         if first_run is None:
@@ -62,7 +63,27 @@ class RunClassifier:
         append_versioned(
             classified.select(*STATUS_COLUMNS, "requested_at"), self.status_path, batch_id
         )
-        append_versioned(new_ledger_rows(classified), self.ledger_path, batch_id)
+        # Each run's accepted documents form their own segment of the ledger additions.
+        additions = classified.where(F.col("status") == "new").select(
+            "file_name",
+            "file_digest",
+            F.col("requested_at").alias("meta_created_at"),
+            F.col("requested_at").alias("meta_updated_at"),
+            F.date_format("run_at", "yyyyMMddHH").alias("run_hour"),
+            F.lit(batch_id).cast("long").alias("_batch"),
+        )
+        additions.write.mode("append").partitionBy("run_hour").parquet(self.ledger_path)
+
+    def ledger(self, spark: SparkSession) -> DataFrame:
+        """The ledger after the classified runs: initial rows plus every currently accepted document.
+
+        Read from the newest status of each fetch, which stays right even when a late row
+        re-classifies a run so that it accepts nothing; the per-run segments under
+        ``ledger_additions`` are the appended record of each run.
+        """
+        if not path_exists(spark, self.status_path):
+            return self.initial
+        return self.initial.unionByName(new_ledger_rows(self.statuses(spark)))
 
 
 def stream_dedup(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hourvault.operators import vintages
 from hourvault.operators.curate import flatten_temperature
 from hourvault.operators.fetches import digested_attempts
-from hourvault.operators.ledger import classify_runs
+from hourvault.operators.ledger import classify_runs, ledger_after
 from hourvault.compare import differences
 from hourvault.schemas import CURATED_COLUMNS, CURATED_SCHEMA, FETCH_SCHEMA, RAW_OBJECT_SCHEMA
 from hourvault.sources import lake as lk
@@ -55,8 +55,11 @@ def test_stream_dedup_out_of_order_equals_batch(spark, sf001):
     for part in (late, early, fetches.limit(10)):
         part.coalesce(1).write.mode("append").parquet(landing)
     got = dedup.stream_dedup(spark, file_stream(spark, landing, FETCH_SCHEMA, 1), log, f"{base}/state", f"{base}/ckpt")
-    expected = classify_runs(digested_attempts(fetches), log).select(*got.columns)
+    classified = classify_runs(digested_attempts(fetches), log)
+    expected = classified.select(*got.columns)
     assert differences(got.toPandas(), expected.toPandas()) == []
+    ledger = dedup.RunClassifier(log, f"{base}/state").ledger(spark)
+    assert differences(ledger.toPandas(), ledger_after(log, classified).toPandas()) == []
 
 
 def test_streaming_latest_never_lets_older_vintage_win(spark, sf001):
