@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourvault.schemas import HOURLY_VARIABLES
 
-DEFAULT_NOW = dt.datetime(2026, 3, 2, 0, 0)
+DEFAULT_NOW = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
 # Largest magnitude a NUMERIC(9,6) coordinate can hold.
 COORDINATE_LIMIT = 999.999999
 # Every request asks for GMT times over a 16-day horizon.

@@ -20,7 +20,7 @@ from hourvault.functions.naming import parse_file_name, raw_object_key
 from hourvault.operators.fetches import digested_attempts
 from hourvault.session import cut_lineage
 
-DEFAULT_NOW = dt.datetime(2026, 3, 2, 0, 0)
+DEFAULT_NOW = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
 LOOKBACK = "INTERVAL 24 HOURS"
 
 # Order in which successful attempts claim names and digests: run, then capture minute,

@@ -70,7 +70,7 @@ def first_forecast(wf: DataFrame) -> DataFrame:
     )
 
 
-DEFAULT_AS_OF = dt.datetime(2026, 2, 15, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2026, 2, 15, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def forecast_as_of(

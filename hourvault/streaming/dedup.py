@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourvault.operators.fetches import digested_attempts
 from hourvault.operators.ledger import classify_runs, new_ledger_rows
@@ -19,6 +20,8 @@ from hourvault.sources.lake import path_exists
 from hourvault.sources.tables import distinct_fetches
 from hourvault.streaming.common import append_versioned, newest_versions, run_available
 
+_STAGED_SCHEMA = T.StructType(list(FETCH_SCHEMA.fields) + [T.StructField("run_date", T.StringType())])
+
 STATUS_COLUMNS = ("fetch_id", "run_at", "location_name", "file_name", "file_digest", "status")
 
 
@@ -48,12 +51,24 @@ class RunClassifier:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Stage the batch, then classify every run from its earliest run on."""
         spark = batch.sparkSession
-        first_run = batch.agg(F.min("run_at")).first()[0]
+        first = batch.agg(F.min("run_at").alias("t"), F.date_format(F.min("run_at"), "yyyy-MM-dd").alias("d")).first()
+        first_run, first_day = first["t"], first["d"]
         if first_run is None:
             return
-        batch.select(*[f.name for f in FETCH_SCHEMA.fields]).write.mode("append").parquet(self.staged_path)
-        staged = distinct_fetches(spark.read.schema(FETCH_SCHEMA).parquet(self.staged_path))
+        # Staged fetches are partitioned by run date, so a batch reads only the days it reclassifies.
+        (
+            batch.select(*[f.name for f in FETCH_SCHEMA.fields], F.date_format("run_at", "yyyy-MM-dd").alias("run_date"))
+            .write.mode("append")
+            .partitionBy("run_date")
+            .parquet(self.staged_path)
+        )
         start = F.lit(first_run).cast("timestamp")
+        staged = distinct_fetches(
+            spark.read.schema(_STAGED_SCHEMA)
+            .parquet(self.staged_path)
+            .where(F.col("run_date") >= first_day)
+            .drop("run_date")
+        )
         prior = self.initial
         if path_exists(spark, self.status_path):
             earlier = self.statuses(spark).where(F.col("run_at") < start)
