@@ -62,7 +62,8 @@ def ingest_run(
 ) -> DataFrame:
     """One hourly run: classify its attempts against the ledger as it stands, then store the new ones.
 
-    ``run_at`` defaults to the earliest run. Nothing is written when nothing is new;
+    ``run_at`` defaults to the earliest run; pass a UTC-aware datetime (a naive one is
+    read in the Python process's local zone). Nothing is written when nothing is new;
     a failed location only marks its own rows.
     """
     configure(spark)
@@ -161,6 +162,7 @@ def hourly_run(
 
     The fetched attempts are appended to the lake's fetch log first and every later step
     reads that copy, so no request is sent twice however often the plan is evaluated.
+    ``run_at`` is the scheduled hour as a UTC-aware datetime.
     """
     from hourvault.operators.acquire import fetch_forecasts
     from hourvault.operators.config import config_load, request_plan
