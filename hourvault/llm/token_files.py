@@ -24,14 +24,18 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from tokenizers import Tokenizer
 
-from hourvault.llm.texts import in_chunks
+from hourvault.llm.byte_pairs import Remembered
 
 BLOCK_IDS = 1 << 16
 # Ids, documents, documents without an id (they come first), blocks, bits for each id, marker.
 FOOTER = struct.Struct("<QQQQI8s")
 MARKER = b"TOKENS01"
-CHUNK_CHARS = 1 << 18
+# Ids handed back to Spark at a time, in bytes.
+BATCH_BYTES = 1 << 20
+# Shows whether a tokenizer treats the words of a text apart.
+PROBE = ("It's", "a", "tokenizer,", "isn't", "it?", "12")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -127,17 +131,31 @@ class TokenFile:
             doc = last
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(tokenizer_json: bytes):
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Encodes texts word by word, asking the library once for each distinct word.
+
+    Equal to encoding whole texts for tokenizers that drop white space before they merge.
+    """
 
-    return Tokenizer.from_buffer(tokenizer_json)
+    def __init__(self, tokenizer_json: bytes) -> None:
+        self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
+        probe = " ".join(PROBE)
+        self.apart = self._ids(probe) == [i for word in PROBE for i in self._ids(word)]
+        self.words = Remembered(lambda word: np.array(self._ids(word), "<u4").tobytes())
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-def _encoded(tokenizer, texts: list[str], end_id: int) -> Iterator[np.ndarray]:
-    for chunk in in_chunks(texts, CHUNK_CHARS):
-        for text in chunk:
-            yield np.array([*tokenizer.encode(text, add_special_tokens=False).ids, end_id], "<u4")
+    def encode(self, text: str) -> np.ndarray:
+        if not self.apart:
+            return np.array(self._ids(text), "<u4")
+        words = text.replace("\n", " ").split(" ")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
+
+
+@lru_cache(maxsize=2)
+def _encoder(tokenizer_json: bytes) -> WordEncoder:
+    return WordEncoder(tokenizer_json)
 
 
 def write_token_files(
@@ -151,7 +169,8 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
+        vocabulary = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         store, path = _file_system(folder)
         name = f"{uuid.uuid4().hex}.tokens"
         writer = first = None
@@ -160,11 +179,10 @@ def write_token_files(
                 continue
             if writer is None:
                 store.create_dir(path)
-                writer = TokenFileWriter(store.open_output_stream(f"{path}/{name}"), max(tokenizer.get_vocab_size(), end_id + 1))
+                writer = TokenFileWriter(store.open_output_stream(f"{path}/{name}"), vocabulary)
                 first = batch["part"][0].as_py()
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _encoded(tokenizer, texts, end_id)):
-                writer.add(doc_id, ids)
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                writer.add(doc_id, np.append(encoder.encode(text or ""), np.uint32(end_id)))
         if writer is not None:
             writer.close()
             writer.sink.close()
@@ -196,7 +214,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         data = ids.tobytes()
                         rows.append({"doc_id": doc_id, "start": file["before"] + start, "ids": data, "ids_crc32": zlib.crc32(data)})
                         size += len(data)
-                        if size > 4 * CHUNK_CHARS:
+                        if size > BATCH_BYTES:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
