@@ -38,7 +38,7 @@ class Notice:
         self.text = f" {notice} ".encode()  # whole words only
         size = -(-len(self.text) // (self.errors + 1))
         self.seeds = [(at, self.text[at : at + size]) for at in range(0, len(self.text), size)]
-        self.near = regex.compile(b"(?b)(?:%b){e<=%d}" % (regex.escape(self.text), self.errors))
+        self.near = regex.compile(b"(?b) (?:%b){e<=%d} " % (regex.escape(notice.encode()), self.errors))
 
     def find(self, text: bytes) -> list[tuple[int, int, int]]:
         """(errors, start, end) of separate places in ``text``, words joined and framed by spaces.
@@ -54,7 +54,7 @@ class Notice:
                     found.add((0, start, start + len(self.text)))
                 elif self.errors:
                     match = self.near.search(text, max(0, start - self.errors), start + len(self.text) + self.errors)
-                    if match and match[0][:1] == match[0][-1:] == b" ":
+                    if match:
                         found.add((sum(match.fuzzy_counts), *match.span()))
                 at = text.find(seed, at + 1)
         return _separate(sorted(found))
