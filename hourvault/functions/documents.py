@@ -21,12 +21,16 @@ from hourvault.schemas import HOURLY_VARIABLES, hourly_struct
 # Top-level member that changes on every request and is not part of the forecast content.
 VOLATILE_FIELD = "generationtime_ms"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
 
 
 def parse_hourly(body: Column, variables=HOURLY_VARIABLES) -> Column:
-    """``from_json`` of a document into struct(hourly struct, _corrupt_record)."""
-    return F.from_json(body, hourly_struct(variables), _JSON_OPTIONS)
+    """``from_json`` of a document into struct(hourly struct, _corrupt_record).
+
+    NULL for a body that does not end an object, as when other text follows it.
+    """
+    whole = F.rtrim(body, F.lit(" \r\n\t")).endswith("}")
+    return F.when(whole, F.from_json(body, hourly_struct(variables), _JSON_OPTIONS))
 
 
 def is_json_object(parsed: Column) -> Column:

@@ -9,6 +9,7 @@ checkpoint root and return what they stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourvault.operators import archive, clusters, config, curate, fetches, grid, ledger, quality, series, sketches, vintages
 from hourvault.plans import ingest, load, maintenance
@@ -222,7 +223,7 @@ def normalize_names(spark: SparkSession, d: str) -> DataFrame:
 def load_forecasts(spark: SparkSession, d: str) -> DataFrame:
     lake = work_dir(spark, "load")
     load.load_forecasts(spark, _raw(spark, d), lake)
-    return lk.curated_table(spark)
+    return lk.curated_table(spark, lake)
 
 
 def register_curated_table(spark: SparkSession, d: str) -> DataFrame:
@@ -231,7 +232,7 @@ def register_curated_table(spark: SparkSession, d: str) -> DataFrame:
     load.load_forecasts(spark, _raw(spark, d), lake)
     return spark.sql(
         f"SELECT location_name, valid_year, valid_month, valid_day, count(*) AS rows "
-        f"FROM {lk.TABLE_NAME} GROUP BY location_name, valid_year, valid_month, valid_day"
+        f"FROM {lk.table_name(lake)} GROUP BY location_name, valid_year, valid_month, valid_day"
     )
 
 
@@ -254,13 +255,17 @@ def curate_missing(spark: SparkSession, d: str) -> DataFrame:
 
 
 def curated_dedup(spark: SparkSession, d: str) -> DataFrame:
-    _curated_copy(spark, d, "dedup")
-    return maintenance.curated_dedup(spark)
+    return maintenance.curated_dedup(spark, _curated_copy(spark, d, "dedup"))
 
 
 def compact_partitions(spark: SparkSession, d: str) -> DataFrame:
-    _curated_copy(spark, d, "compact")
-    return maintenance.compact_partitions(spark)
+    """Load the curated rows in two parts, which leaves several files in a partition, and compact them."""
+    lake = work_dir(spark, "compact")
+    rows = _wf(spark, d)
+    early = F.coalesce(F.col("capture_datetime_utc") < F.lit("2026-02-01").cast("timestamp"), F.lit(True))
+    load.append_rows(spark, rows.where(early), lake)
+    load.append_rows(spark, rows.where(~early), lake)
+    return maintenance.compact_partitions(spark, lake)
 
 
 # Ad hoc SQL run by curated_sql when no text is given: a per-location monthly summary.
@@ -278,11 +283,10 @@ GROUP BY location_name, valid_year, valid_month
 def curated_sql(spark: SparkSession, d: str, sql_text: str = DEFAULT_CURATED_SQL) -> DataFrame:
     """Register the curated data set as table ``weather_forecast`` and run SQL text over it.
 
-    ``{table}`` in the text stands for the table's fully qualified name; the short name
-    works too unless a temporary view of that name exists in the session.
+    ``{table}`` in the text stands for the table's fully qualified name.
     """
-    _curated_copy(spark, d, "sql")
-    return spark.sql(sql_text.replace("{table}", lk.TABLE_NAME))
+    lake = _curated_copy(spark, d, "sql")
+    return spark.sql(sql_text.replace("{table}", lk.table_name(lake)))
 
 
 def incremental_load(spark: SparkSession, d: str) -> DataFrame:

@@ -26,7 +26,7 @@ def named_attempts(fetches: DataFrame) -> DataFrame:
         "fetch_id", "run_at", "location_name", "attempt", "requested_at", "http_status", "error",
         capture_file_name(F.col("location_name"), F.col("requested_at")).alias("file_name"),
         capture_minute(F.col("requested_at")).alias("capture_datetime_utc"),
-        ((F.col("http_status") == 200) & F.coalesce(body_ok, F.lit(False))).alias("succeeded"),
+        F.coalesce((F.col("http_status") == 200) & body_ok, F.lit(False)).alias("succeeded"),
     )
     return distinct_fetches(narrow)
 

@@ -115,7 +115,7 @@ def classify_runs(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
     after the run, so it blocks later rows of the same run as a conflict but makes repeats
     in later runs duplicates (logged at its request time).
     """
-    ok = (F.col("http_status") == 200) & F.col("file_digest").isNotNull()
+    ok = F.col("http_status").eqNullSafe(200) & F.col("file_digest").isNotNull()
     rows = cut_lineage(attempts.withColumn("_ok", ok))
     cands = _not_in_ledger(
         rows.where("_ok").select("fetch_id", "file_name", "file_digest", "run_at", "capture_datetime_utc", "requested_at"),

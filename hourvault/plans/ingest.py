@@ -43,13 +43,17 @@ def accepted_documents(fetches: DataFrame, new: DataFrame) -> DataFrame:
     return cut_lineage(docs.join(new.select("fetch_id", "object_key"), "fetch_id"))
 
 
-def _archive_and_log(spark: SparkSession, fetches: DataFrame, new: DataFrame, lake: str, name: str) -> DataFrame:
-    """Sinks for accepted documents, in order: raw archive, ledger, curated load."""
+def _store(spark: SparkSession, fetches: DataFrame, new: DataFrame, lake: str) -> None:
+    """Sinks for accepted documents: raw archive, curated load, and the ledger last.
+
+    A document counts as known once it is in the ledger. So a run that stops before that
+    accepts the same documents again, and the first two sinks take them without repeats.
+    """
     docs = accepted_documents(fetches, new)
     lk.write_raw_objects(docs.select("location_name", "capture_datetime_utc", "document"), lake)
+    curate_missing(spark, docs.select("object_key", F.col("document").alias("body")), lake)
     logged = lk.read_ledger(spark, lake).select("file_name")
     lk.append_ledger(new_ledger_rows(new).join(logged, "file_name", "left_anti"), lake)
-    return curate_missing(spark, docs.select("object_key", F.col("document").alias("body")), lake, name)
 
 
 def ingest_run(
@@ -58,7 +62,6 @@ def ingest_run(
     initial_ledger: DataFrame,
     lake: str,
     run_at: dt.datetime | None = None,
-    name: str = lk.TABLE_NAME,
 ) -> DataFrame:
     """One hourly run: classify its attempts against the ledger as it stands, then store the new ones.
 
@@ -74,8 +77,7 @@ def ingest_run(
     classified = cut_lineage(with_object_keys(classify_runs(digested_attempts(rows), lk.read_ledger(spark, lake))))
     new = classified.where(F.col("status") == "new")
     if not new.isEmpty():
-        lk.register_curated_table(spark, lake, name)
-        _archive_and_log(spark, rows, new, lake, name)
+        _store(spark, rows, new, lake)
     return classified.select(*RUN_COLUMNS)
 
 
@@ -108,7 +110,7 @@ def _status_root(lake: str) -> str:
 
 
 def replay_ingest_backfill(
-    spark: SparkSession, fetches: DataFrame, initial_ledger: DataFrame, lake: str, name: str = lk.TABLE_NAME
+    spark: SparkSession, fetches: DataFrame, initial_ledger: DataFrame, lake: str
 ) -> DataFrame:
     """Re-ingest the whole fetch log: status, archive, ledger and curated rows.
 
@@ -120,7 +122,7 @@ def replay_ingest_backfill(
     """
     configure(spark)
     seed_ledger(spark, lake, initial_ledger)
-    lk.register_curated_table(spark, lake, name)
+    lk.register_curated_table(spark, lake)
     status_path = _status_root(lake)
     base = initial_ledger.select(*[f.name for f in LEDGER_SCHEMA.fields])
 
@@ -138,15 +140,15 @@ def replay_ingest_backfill(
         classified = cut_lineage(with_object_keys(classify_runs(digested_attempts(todays), prior)))
         new = classified.where(F.col("status") == "new")
         if not new.isEmpty():
-            _archive_and_log(spark, todays, new, lake, name)
+            _store(spark, todays, new, lake)
         classified.select(
             "fetch_id", "run_at", "location_name", "file_name", "file_digest", "status",
             "requested_at", "object_key",
         ).write.mode("append").parquet(status_path)
     if not lk.path_exists(spark, status_path):
-        return lk.curated_table(spark, name).limit(0)
+        return lk.curated_table(spark, lake).limit(0)
     accepted = spark.read.parquet(status_path).where(F.col("status") == "new")
-    return loaded_rows_of(spark, accepted, name)
+    return loaded_rows_of(spark, accepted, lake)
 
 
 def hourly_run(
@@ -156,7 +158,6 @@ def hourly_run(
     lake: str,
     transport,
     initial_ledger: DataFrame | None = None,
-    name: str = lk.TABLE_NAME,
 ) -> DataFrame:
     """A complete hourly run: validate config, plan and fetch requests, then ingest the replies.
 
@@ -177,4 +178,4 @@ def hourly_run(
     )
     if initial_ledger is None:
         initial_ledger = spark.createDataFrame([], LEDGER_SCHEMA)
-    return ingest_run(spark, fetched, initial_ledger, lake, run_at, name)
+    return ingest_run(spark, fetched, initial_ledger, lake, run_at)

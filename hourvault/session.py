@@ -45,7 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     On a cluster ``spark.checkpoint.dir`` points at shared storage and is used as is.
-    Only when it is unset (local runs and tests) a private folder is created and set.
+    Only when it is unset in a local run a private folder is created and set; executors on
+    other machines could not see such a folder, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="hourvault-ckpt-")
     sc.setCheckpointDir(local)
     return local
@@ -78,14 +81,3 @@ def write_parallelism(spark: SparkSession) -> int:
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(cores, shuffle)
 
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer splits than cores before CPU-heavy parsing.
-
-    Large inputs already arrive as many splits and are left alone (no shuffle of raw
-    text); a handful of big files is round-robined over the cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

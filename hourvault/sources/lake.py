@@ -14,21 +14,24 @@ the document name follows from location and capture minute.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourvault.functions.naming import RAW_ROOT, capture_file_name, raw_object_key
-from hourvault.session import write_parallelism
+from hourvault.session import cut_lineage, write_parallelism
 from hourvault.schemas import CURATED_COLUMNS, CURATED_SCHEMA, LEDGER_SCHEMA, PARTITION_COLUMNS
 from hourvault.sources.tables import with_location_default
 
 CURATED_DIR = "forecast_curated"
 LEDGER_DIR = "ledger"
 REJECTS_DIR = "rejects"
-# The curated table, named with its catalog and database so a temporary view of the
-# same short name in the calling session cannot shadow it.
-TABLE_NAME = "spark_catalog.default.weather_forecast"
+TABLE = "weather_forecast"
+# Where maintenance moved partitions to. Spark ignores folders that start with an underscore.
+MOVES_DIR = "_moved_partitions"
+MOVES_SCHEMA = "location_name string, valid_year int, valid_month int, valid_day int, directory string, moved_at timestamp"
 
 RAW_PARTITIONS = ("location_name", "capture_year", "capture_month", "capture_day", "capture_hour", "capture_minute")
 _RAW_READ_SCHEMA = T.StructType(
@@ -52,6 +55,15 @@ def rejects_root(lake: str) -> str:
     return f"{lake.rstrip('/')}/{REJECTS_DIR}"
 
 
+def table_name(lake: str) -> str:
+    """The lake's curated table. Each lake has a database of its own, so lakes never share a table.
+
+    With catalog and database in it, no temporary view of the same short name can shadow it.
+    """
+    digest = hashlib.sha256(lake.rstrip("/").encode()).hexdigest()
+    return f"spark_catalog.lake_{digest[:16]}.{TABLE}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -78,47 +90,49 @@ def append_curated(rows: DataFrame, lake: str) -> None:
     )
 
 
-def read_curated(spark: SparkSession, lake: str) -> DataFrame:
-    """The curated folder read with its declared schema (no inference), in table order."""
-    root = curated_root(lake)
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], CURATED_SCHEMA)
-    df = spark.read.schema(CURATED_SCHEMA).option("basePath", root).parquet(root)
-    return with_location_default(df).select(*CURATED_COLUMNS)
-
-
-def table_points_at(spark: SparkSession, lake: str, name: str = TABLE_NAME) -> bool:
-    """True when the catalog table ``name`` exists and its location is this lake's curated folder."""
-    if not spark.catalog.tableExists(name):
-        return False
-    current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").select("data_type").first()
-    return current is not None and current[0].rstrip("/") == _qualified(spark, curated_root(lake))
-
+def register_curated_table(spark: SparkSession, lake: str) -> None:
+    """Declare the external partitioned table if absent and make every partition visible.
 
-def register_curated_table(spark: SparkSession, lake: str, name: str = TABLE_NAME) -> None:
-    """Declare the external partitioned table if absent and make its partitions visible.
-
-    A newly declared table discovers every partition directory already under its folder.
-    An existing table is only refreshed: a full directory scan would reset partitions
-    that maintenance moved to rewritten folders. If a table of that name points at
-    another folder, only its catalog entry is replaced; external data is never deleted.
+    Partition folders that a stopped load committed without telling the catalog are found
+    too. The scan points every partition at its folder in the table's own directory, so those
+    that maintenance rewrote elsewhere are then pointed at their newest folder again.
     """
-    location = curated_root(lake)
-    if spark.catalog.tableExists(name) and not table_points_at(spark, lake, name):
-        spark.sql(f"DROP TABLE {name}")
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-        return
+    name, location = table_name(lake), curated_root(lake)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURATED_SCHEMA.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
         f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{location}'"
     )
+    current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    if current.rstrip("/") != _qualified(spark, location):
+        raise ValueError(f"{name} belongs to {current}, not to {location}")
     if path_exists(spark, location):
         spark.catalog.recoverPartitions(name)
+        moves = f"{location}/{MOVES_DIR}"
+        if path_exists(spark, moves):
+            newest = spark.read.schema(MOVES_SCHEMA).parquet(moves).groupBy(*PARTITION_COLUMNS).agg(
+                F.max_by("directory", "moved_at").alias("directory")
+            )
+            point_partitions(spark, lake, newest)
     spark.catalog.refreshTable(name)
 
 
+def point_partitions(spark: SparkSession, lake: str, moves: DataFrame) -> None:
+    """Point partitions of the lake's table at other folders: (partition columns, directory)."""
+    name = table_name(lake)
+    for move in moves.toLocalIterator():
+        spec = ", ".join(f"{c}={partition_literal(move[c])}" for c in PARTITION_COLUMNS)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
+        spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{move['directory']}'")
+    spark.catalog.refreshTable(name)
+
+
+def record_moves(spark: SparkSession, lake: str, moves: DataFrame) -> None:
+    """Remember moved partitions in the lake, so that declaring the table again finds them."""
+    moves.withColumn("moved_at", F.current_timestamp()).write.mode("append").parquet(f"{curated_root(lake)}/{MOVES_DIR}")
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -134,32 +148,9 @@ def partition_literal(value) -> str:
     return str(value)
 
 
-def add_partitions(spark: SparkSession, partitions: DataFrame, name: str = TABLE_NAME) -> int:
-    """Register the given partitions (rows of the four partition columns) if they are missing.
-
-    For data written by path rather than through the table. Only the touched partitions
-    are added, in one statement, instead of listing the whole table; existing partitions,
-    including moved ones, are left as they are.
-    """
-    specs = partitions.select(*PARTITION_COLUMNS).distinct().collect()
-    if specs:
-        clauses = " ".join(
-            "PARTITION (" + ", ".join(f"{c}={partition_literal(r[c])}" for c in PARTITION_COLUMNS) + ")" for r in specs
-        )
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
-    spark.catalog.refreshTable(name)
-    return len(specs)
-
-
-def recover_partitions(spark: SparkSession, name: str = TABLE_NAME) -> None:
-    """Make partitions written through the table visible: the insert already registered them
-    in the catalog, so dropping cached file listings is all that is left."""
-    spark.catalog.refreshTable(name)
-
-
-def curated_table(spark: SparkSession, name: str = TABLE_NAME) -> DataFrame:
-    """The registered curated table by name, with the empty location restored."""
-    return with_location_default(spark.table(name)).select(*CURATED_COLUMNS)
+def curated_table(spark: SparkSession, lake: str) -> DataFrame:
+    """The lake's registered curated table, with the empty location restored."""
+    return with_location_default(spark.table(table_name(lake))).select(*CURATED_COLUMNS)
 
 
 # ---------------------------------------------------------------- raw zone
@@ -222,5 +213,9 @@ def append_ledger(rows: DataFrame, lake: str) -> None:
 
 
 def write_rejects(rejects: DataFrame, lake: str) -> None:
-    """Quarantine documents that give no curated rows, apart from the curated table."""
-    rejects.write.mode("append").parquet(rejects_root(lake))
+    """Quarantine documents (object_key, reason) that give no curated rows, each once."""
+    root, spark = rejects_root(lake), rejects.sparkSession
+    if path_exists(spark, root):
+        known = spark.read.schema(rejects.schema).parquet(root).select("object_key")
+        rejects = cut_lineage(rejects.join(known, "object_key", "left_anti"))
+    rejects.write.mode("append").parquet(root)

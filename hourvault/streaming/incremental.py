@@ -15,7 +15,7 @@ from hourvault.streaming.common import run_available, start_continuous
 LINEAGE = ["raw_object_key", "location_name", "capture_datetime_utc"]
 
 
-def _not_yet_loaded(batch: DataFrame, name: str) -> DataFrame:
+def _not_yet_loaded(batch: DataFrame, lake: str) -> DataFrame:
     """Objects of the batch whose lineage (name, location, capture) is not in the table yet.
 
     The lineage triple tells apart two keys sharing a file name (a manual upload next to
@@ -23,48 +23,30 @@ def _not_yet_loaded(batch: DataFrame, name: str) -> DataFrame:
     """
     spark = batch.sparkSession
     keyed = batch.select("object_key", "body", *key_lineage(F.col("object_key")))
-    loaded = lineage_of_locations(spark, keyed.select("location_name"), name)
+    loaded = lineage_of_locations(spark, keyed.select("location_name"), lake)
     cond = [keyed[c].eqNullSafe(loaded[c]) for c in LINEAGE]
     return keyed.join(loaded, cond, "left_anti").select("object_key", "body")
 
 
-# Up to this many distinct locations in a micro-batch are pushed to the table scan as a
-# static partition filter; beyond it the lookup falls back to a semi-join.
-MAX_PRUNING_LOCATIONS = 10_000
-
-
-def lineage_of_locations(spark: SparkSession, locations: DataFrame, name: str) -> DataFrame:
+def lineage_of_locations(spark: SparkSession, locations: DataFrame, lake: str) -> DataFrame:
     """Distinct lineage triples already in the table, for the given locations only.
 
-    The distinct location names of a micro-batch are few (bounded by the locations the
-    engine fetches), so they are applied as a partition filter and the scan reads only
-    those locations' directories. The empty location lives in the default (NULL) partition.
+    Joined on the partition column, so Spark can skip other locations' folders while it runs.
+    The empty location lives in the default (NULL) partition.
     """
-    table = spark.table(name).select(*LINEAGE)
-    names = locations.distinct().limit(MAX_PRUNING_LOCATIONS + 1).collect()
-    values = [r["location_name"] for r in names]
-    if len(values) <= MAX_PRUNING_LOCATIONS:
-        named = [v for v in values if v]
-        wanted = F.col("location_name").isin(named) if named else F.lit(False)
-        if "" in values or None in values:
-            wanted = wanted | F.col("location_name").isNull()
-        scoped = table.where(wanted)
-    else:
-        scoped = table.join(locations.distinct(), "location_name", "left_semi").unionByName(
-            table.where(F.col("location_name").isNull())
-        )
-    return scoped.withColumn("location_name", F.coalesce(F.col("location_name"), F.lit(""))).distinct()
+    table = spark.table(lk.table_name(lake)).select(*LINEAGE)
+    named = table.join(locations.distinct(), "location_name", "left_semi")
+    unnamed = table.where(F.col("location_name").isNull()).withColumn("location_name", F.lit(""))
+    return named.unionByName(unnamed).distinct()
 
 
-def load_batch(batch: DataFrame, lake: str, name: str) -> None:
+def load_batch(batch: DataFrame, lake: str) -> None:
     """One micro-batch: flatten unseen objects, append, quarantine rejects, refresh."""
-    spark = batch.sparkSession
-    docs = cut_lineage(parse_documents(_not_yet_loaded(batch.dropDuplicates(["object_key"]), name)))
+    docs = cut_lineage(parse_documents(_not_yet_loaded(batch.dropDuplicates(["object_key"]), lake)))
     if docs.isEmpty():
         return
-    insert_curated(rows_of_documents(docs), name)
+    insert_curated(rows_of_documents(docs), lake)
     lk.write_rejects(rejects_of_documents(docs), lake)
-    lk.recover_partitions(spark, name)
 
 
 def incremental_load(
@@ -72,7 +54,6 @@ def incremental_load(
     raw_stream: DataFrame,
     lake: str,
     checkpoint: str,
-    name: str = lk.TABLE_NAME,
     every: str | None = None,
 ):
     """Run the stream of raw objects (object_key, body, archived_at).
@@ -82,10 +63,9 @@ def incremental_load(
     ``"1 hour"``) it keeps running on that trigger and the running query is returned.
     """
     configure(spark)
-    lk.register_curated_table(spark, lake, name)
-    writer = raw_stream.writeStream.foreachBatch(lambda df, batch_id: load_batch(df, lake, name))
+    lk.register_curated_table(spark, lake)
+    writer = raw_stream.writeStream.foreachBatch(lambda df, batch_id: load_batch(df, lake))
     if every:
         return start_continuous(writer, checkpoint, every)
     run_available(writer, checkpoint)
-    lk.recover_partitions(spark, name)
-    return lk.curated_table(spark, name)
+    return lk.curated_table(spark, lake)

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from hourvault.operators.vintages import KEY, latest_forecast, usable_rows
 from hourvault.session import configure, cut_lineage
 from hourvault.streaming.common import append_versioned, newest_versions, run_available
-from hourvault.streaming.incremental import MAX_PRUNING_LOCATIONS
 
 VINTAGE_LOG_SCHEMA = T.StructType(
     [
@@ -60,11 +59,6 @@ class LatestMerger:
         )
         touched = values.select(*KEY).distinct()
         log = spark.read.schema(VINTAGE_LOG_SCHEMA).parquet(self.vintage_path).drop("_batch")
-        # Only the touched locations' directories of the vintage log are read; the list of
-        # a micro-batch's locations is short, and past the limit the semi-join alone is used.
-        names = touched.select("location_name").distinct().limit(MAX_PRUNING_LOCATIONS + 1).collect()
-        if len(names) <= MAX_PRUNING_LOCATIONS:
-            log = log.where(F.col("location_name").isin([r["location_name"] for r in names]))
         history = log.join(touched, KEY, "left_semi")
         append_versioned(latest_forecast(history).select(*LATEST_COLUMNS), self.output_path, batch_id)
 

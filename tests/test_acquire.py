@@ -41,6 +41,6 @@ def test_hourly_run_fetches_retries_and_loads(spark):
     attempts = {r["location_name"]: r["n"] for r in log.groupBy("location_name").count().withColumnRenamed("count", "n").collect()}
     assert attempts == {"Toronto": 1, "Vancouver": 1, "Calgary": 2, "Nuuk": 2}
     assert {r["status"] for r in result.where("location_name in ('Calgary', 'Nuuk')").collect()} == {"failed"}
-    assert lk.curated_table(spark).count() == 4
+    assert lk.curated_table(spark, lake).count() == 4
     again = ingest.ingest_run(spark, log, spark.createDataFrame([], "file_name string, file_digest string, meta_created_at timestamp, meta_updated_at timestamp"), lake, run_at)
     assert again.where("status = 'new'").count() == 0

@@ -85,3 +85,13 @@ def test_spark_digest_column_matches_python(spark):
     assert out[0]["file_digest"] == digest(SAMPLE)
     assert json.loads(out[0]["document"]) == {k: v for k, v in json.loads(SAMPLE).items() if k != "generationtime_ms"}
     assert out[1]["file_digest"] is None and out[1]["document"] is None
+
+
+def test_only_whole_strict_objects_parse(spark):
+    from hourvault.functions.documents import is_json_object, parse_hourly
+
+    # Made-up bodies; only the first two are JSON objects.
+    bodies = ['{"hourly": {"time": []}}', ' {"a": 1}\n', "{'a': 1}", '{"a": 1} more', "[1]", "", None]
+    df = spark.createDataFrame([(n, body) for n, body in enumerate(bodies)], "n int, body string")
+    found = df.where(is_json_object(parse_hourly(F.col("body"), ()))).collect()
+    assert sorted(row.n for row in found) == [0, 1]

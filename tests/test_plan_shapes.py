@@ -24,11 +24,11 @@ def test_latest_forecast_pushes_filters_and_prunes_columns(spark, sf001):
 def test_as_of_prunes_partitions_of_engine_tables(spark, sf001):
     lake = tempfile.mkdtemp(prefix="lake-")
     load.load_forecasts(spark, tables.raw_objects(spark, sf001), lake)
-    table = lk.curated_table(spark)
+    table = lk.curated_table(spark, lake)
     pruned = vintages.forecast_as_of(table, dt.datetime(2026, 2, 15), prune_partitions=True)
     plan = _plan(pruned)
     assert "PartitionFilters: [isnotnull(valid_year" in plan
-    partitions = spark.sql(f"SHOW PARTITIONS {lk.TABLE_NAME}").count()
+    partitions = spark.sql(f"SHOW PARTITIONS {lk.table_name(lake)}").count()
     scanned = int(re.search(r"InMemoryFileIndex\((\d+) paths\)", plan).group(1))
     assert scanned < partitions
     unpruned = vintages.forecast_as_of(table, dt.datetime(2026, 2, 15))

@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from hourvault.compare import differences
@@ -16,8 +17,8 @@ def test_curate_missing_twice_adds_nothing(spark, sf001):
     first = load.curate_missing(spark, raw, lake).count()
     second = load.curate_missing(spark, raw, lake).count()
     assert first > 0 and second == 0
-    assert lk.curated_table(spark).count() == first
-    assert spark.sql(f"SELECT count(*) FROM {lk.TABLE_NAME}").first()[0] == first
+    assert lk.curated_table(spark, lake).count() == first
+    assert spark.sql(f"SELECT count(*) FROM {lk.table_name(lake)}").first()[0] == first
 
 
 def test_ingest_run_rerun_adds_nothing(spark, sf001):
@@ -54,14 +55,14 @@ def test_dedup_and_compaction(spark, odd):
     wf = tables.weather_forecast(spark, odd)
     lake = tempfile.mkdtemp(prefix="lake-")
     lk.register_curated_table(spark, lake)
-    load.insert_curated(wf)
-    load.insert_curated(wf.limit(500))
-    before = maintenance.files_per_partition(spark).agg(F.max("files")).first()[0]
+    load.insert_curated(wf, lake)
+    load.insert_curated(wf.limit(500), lake)
+    before = maintenance.files_per_partition(spark, lake).agg(F.max("files")).first()[0]
     assert before > 1
-    compacted = maintenance.compact_partitions(spark)
-    assert maintenance.files_per_partition(spark).agg(F.max("files")).first()[0] == 1
+    compacted = maintenance.compact_partitions(spark, lake)
+    assert maintenance.files_per_partition(spark, lake).agg(F.max("files")).first()[0] == 1
     assert compacted.count() == wf.count() + 500
-    deduped = maintenance.curated_dedup(spark)
+    deduped = maintenance.curated_dedup(spark, lake)
     assert deduped.count() == wf.distinct().count()
 
 
@@ -85,12 +86,60 @@ def test_scoped_compaction_leaves_other_partitions(spark, odd):
     wf = tables.weather_forecast(spark, odd)
     lake = tempfile.mkdtemp(prefix="lake-")
     lk.register_curated_table(spark, lake)
-    load.insert_curated(wf)
-    load.insert_curated(wf)
+    load.insert_curated(wf, lake)
+    load.insert_curated(wf, lake)
     scope = "valid_year = 2026 AND valid_month = 1"
-    maintenance.compact_partitions(spark, where=scope)
-    files = maintenance.files_per_partition(spark)
+    maintenance.compact_partitions(spark, lake, where=scope)
+    files = maintenance.files_per_partition(spark, lake)
     inside = files.where(scope).agg(F.max("files")).first()[0]
     outside = files.where(f"NOT ({scope}) AND valid_year IS NOT NULL").agg(F.max("files")).first()[0]
     assert inside == 1 and outside == 2
-    assert lk.curated_table(spark).count() == 2 * wf.count()
+    assert lk.curated_table(spark, lake).count() == 2 * wf.count()
+
+
+@pytest.mark.parametrize("stop_in", ["curate_missing", "append_ledger"])
+def test_stopped_ingest_run_is_completed_by_the_next(spark, sf001, monkeypatch, stop_in):
+    fetches = tables.forecast_fetches(spark, sf001)
+    log = tables.ingestion_log(spark, sf001)
+    whole, stopped = tempfile.mkdtemp(prefix="lake-"), tempfile.mkdtemp(prefix="lake-")
+    ingest.ingest_run(spark, fetches, log, whole)
+    ingest.seed_ledger(spark, stopped, log)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest if stop_in == "curate_missing" else lk, stop_in, stop)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.ingest_run(spark, fetches, log, stopped)
+    ingest.ingest_run(spark, fetches, log, stopped)
+    for read in (lk.curated_table, lk.read_raw_zone):
+        columns = [c for c in read(spark, whole).columns if c != "archived_at"]
+        assert differences(read(spark, stopped).select(columns).toPandas(), read(spark, whole).select(columns).toPandas()) == []
+    assert lk.read_ledger(spark, stopped).count() == lk.read_ledger(spark, whole).count()
+
+
+def test_declaring_a_maintained_table_again_keeps_every_row(spark, odd):
+    wf = tables.weather_forecast(spark, odd).limit(300)
+    # A location whose name looks like a number, among others.
+    wf = wf.withColumn("location_name", F.when(F.col("location_name") != "", "007").otherwise("")).select(*wf.columns)
+    lake, other = tempfile.mkdtemp(prefix="lake-"), tempfile.mkdtemp(prefix="lake-")
+    load.append_rows(spark, wf.union(wf), lake)
+    load.append_rows(spark, wf.limit(5), other)
+    maintenance.curated_dedup(spark, lake)
+    load.insert_curated(wf.limit(7), lake)
+    expected = wf.distinct().count() + 7
+    assert lk.curated_table(spark, lake).count() == expected
+    spark.sql(f"DROP TABLE {lk.table_name(lake)}")  # as in a new session with its own catalog
+    lk.register_curated_table(spark, lake)
+    assert lk.curated_table(spark, lake).count() == expected
+    assert lk.curated_table(spark, other).count() == 5
+
+
+def test_rejects_are_written_once(spark, sf001):
+    raw = tables.raw_objects(spark, sf001)
+    lake = tempfile.mkdtemp(prefix="lake-")
+    load.curate_missing(spark, raw, lake)
+    rejects = spark.read.parquet(lk.rejects_root(lake)).count()
+    load.curate_missing(spark, raw, lake)
+    assert spark.read.parquet(lk.rejects_root(lake)).count() == rejects > 0

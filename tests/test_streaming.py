@@ -40,8 +40,8 @@ def test_incremental_load_resumes_and_equals_batch(spark, sf001):
     expected = flatten_temperature(raw)
     assert differences(result.toPandas(), expected.toPandas()) == []
     # A replayed micro-batch adds nothing.
-    incremental.load_batch(raw.limit(20), lake, lk.TABLE_NAME)
-    assert lk.curated_table(spark).count() == expected.count()
+    incremental.load_batch(raw.limit(20), lake)
+    assert lk.curated_table(spark, lake).count() == expected.count()
 
 
 def test_stream_dedup_out_of_order_equals_batch(spark, sf001):
