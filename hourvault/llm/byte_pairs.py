@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hourvault.llm.pretokens import split_pieces
 from hourvault.llm.texts import in_chunks
 
-REMEMBERED_PIECES = 450_000
+REMEMBERED_PIECES = 200_000
 # Longer pieces are merged with a heap, whose cost grows almost in proportion to the length.
 LONG_PIECE = 100
 CHUNK_CHARS = 1 << 20

@@ -13,7 +13,7 @@ from hourvault.session import configure, work_dir
 from hourvault.sources.tables import read_table
 
 # Batches sent to Python workers stay near this size however long the texts are.
-BATCH_BYTES = 16 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 # Every ASCII byte outside 0-9, A-Z and a-z becomes a space, and A-Z becomes a-z.
 WORD_BYTES = bytes(
     b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20

@@ -29,6 +29,7 @@ from tokenizers import Tokenizer
 from hourvault.llm.byte_pairs import Remembered
 
 BLOCK_IDS = 1 << 16
+REMEMBERED_WORDS = 400_000
 # Ids, documents, documents without an id (they come first), blocks, bits for each id, marker.
 FOOTER = struct.Struct("<QQQQI8s")
 MARKER = b"TOKENS01"
@@ -141,7 +142,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         probe = " ".join(PROBE)
         self.apart = self._ids(probe) == [i for word in PROBE for i in self._ids(word)]
-        self.words = Remembered(lambda word: np.array(self._ids(word), "<u4").tobytes())
+        self.words = Remembered(lambda word: np.array(self._ids(word), "<u4").tobytes(), REMEMBERED_WORDS)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
