@@ -7,7 +7,7 @@ import math
 
 import pandas as pd
 
-DATA_SETS = ("location_config", "forecast_fetches", "ingestion_log", "raw_objects", "weather_forecast")
+DATA_SETS = ("location_config", "forecast_fetches", "ingestion_log", "raw_objects", "weather_forecast", "observations")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourvault.operators import archive, clusters, config, curate, fetches, grid, ledger, quality, series, sketches, vintages
+from hourvault.operators import archive, clusters, config, curate, fetches, grid, ledger, quality, series, skill, sketches, vintages
 from hourvault.plans import ingest, load, maintenance
 from hourvault.schemas import CURATED_SCHEMA, FETCH_SCHEMA, RAW_OBJECT_SCHEMA, UNIT_LABELLED_NAMES
 from hourvault.session import configure, work_dir
@@ -77,6 +77,11 @@ def fetch_outcomes(spark: SparkSession, d: str) -> DataFrame:
     return fetches.fetch_outcomes(_fetches(spark, d))
 
 
+def run_completeness(spark: SparkSession, d: str) -> DataFrame:
+    planned = config.config_load(_config(spark, d)).select("location_name")
+    return fetches.run_completeness(_fetches(spark, d), planned)
+
+
 def fetch_failure_report(spark: SparkSession, d: str) -> DataFrame:
     return fetches.fetch_failure_report(_fetches(spark, d))
 
@@ -337,6 +342,14 @@ def forecast_bias_model(spark: SparkSession, d: str) -> DataFrame:
     return vintages.forecast_bias_model(_wf(spark, d))
 
 
+def vintage_skill(spark: SparkSession, d: str) -> DataFrame:
+    return skill.vintage_skill(_wf(spark, d), tables.observations(spark, d))
+
+
+def forecast_convergence(spark: SparkSession, d: str) -> DataFrame:
+    return skill.forecast_convergence(_wf(spark, d))
+
+
 def forecast_spread(spark: SparkSession, d: str) -> DataFrame:
     return vintages.forecast_spread(_wf(spark, d))
 

@@ -133,3 +133,33 @@ def fetch_latency(fetches: DataFrame) -> DataFrame:
         F.avg(wait).alias("mean_seconds_to_success"),
         F.max(wait).alias("max_seconds_to_success"),
     )
+
+
+def run_completeness(fetches: DataFrame, planned: DataFrame) -> DataFrame:
+    """Per hour with a run due: how many planned locations succeeded, failed or were never tried.
+
+    ``planned`` holds each location of the config once. Hours without any attempt count too.
+    """
+    n_planned = F.lit(planned.count())
+    tried = (
+        named_attempts(fetches)
+        .groupBy(F.date_trunc("hour", "run_at").alias("run_at"), "location_name")
+        .agg(F.bool_or("succeeded").alias("succeeded"))
+        .join(planned.select("location_name", F.lit(True).alias("_planned")), "location_name", "left")
+    )
+    known = F.col("_planned").isNotNull()
+    counts = tried.groupBy("run_at").agg(
+        F.count_if(known & F.col("succeeded")).alias("n_succeeded"),
+        F.count_if(known & ~F.col("succeeded")).alias("n_failed"),
+        F.count_if(~known & F.col("succeeded")).alias("n_unplanned"),
+    )
+    span = fetches.agg(F.date_trunc("hour", F.min("run_at")).alias("first"), F.date_trunc("hour", F.max("run_at")).alias("last"))
+    hours = span.select(F.explode(F.expr("sequence(first, last, INTERVAL 1 HOUR)")).alias("run_at"))
+    return hours.join(counts, "run_at", "left").na.fill(0).select(
+        "run_at",
+        n_planned.alias("n_planned"),
+        "n_succeeded",
+        "n_failed",
+        (n_planned - F.col("n_succeeded") - F.col("n_failed")).alias("n_silent"),
+        "n_unplanned",
+    )

@@ -35,6 +35,10 @@ def location_config(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "location_config")
 
 
+def observations(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "observations")
+
+
 def location_config_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
     """The config table read from a relational database over JDBC (same columns as the Parquet set)."""
     return spark.read.jdbc(url, table, properties=properties or {})
