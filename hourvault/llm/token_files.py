@@ -15,8 +15,10 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from pyspark.sql import Window
 from tokenizers import Tokenizer
 
 from hourvault.llm.byte_pairs import Remembered
+from hourvault.llm.token_counts import byte_alphabet
 
 BLOCK_IDS = 1 << 16
 REMEMBERED_WORDS = 400_000
@@ -37,6 +40,10 @@ MARKER = b"TOKENS01"
 BATCH_BYTES = 1 << 20
 # Shows whether a tokenizer treats the words of a text apart.
 PROBE = ("It's", "a", "tokenizer,", "isn't", "it?", "12")
+# Shows whether it merges a word's lower-case letters by themselves.
+PLAIN_PROBE = ("a", "Tokenizer", "UNPRONOUNCEABLE", "s", "ll", "qzxkwv", "Übergröße", "çà")
+# Latin letters up to here have one form only, so normalising leaves them as they are.
+LAST_PLAIN_LETTER = "\u024f"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -135,18 +142,41 @@ class TokenFile:
 class WordEncoder:
     """Encodes texts word by word, asking the library once for each distinct word.
 
-    Equal to encoding whole texts for tokenizers that drop white space before they merge.
+    Equal to encoding whole texts for tokenizers that drop white space before they merge. If the
+    tokenizer also parts letters from punctuation and merges lower-case letters byte by byte,
+    plain words go straight to its merges, without the rules for splitting and normalising, and
+    words that differ in punctuation or capitals only are merged once.
     """
 
     def __init__(self, tokenizer_json: bytes) -> None:
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
-        probe = " ".join(PROBE)
-        self.apart = self._ids(probe) == [i for word in PROBE for i in self._ids(word)]
-        self.words = Remembered(lambda word: np.array(self._ids(word), "<u4").tobytes(), REMEMBERED_WORDS)
+        self.merges = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_alphabet().items()}
+        self.apart = self._ids(" ".join(PROBE)) == [i for word in PROBE for i in self._ids(word)]
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.plain = not any(token.content.rstrip(punctuation).isalpha() for token in added) and all(
+            self._ids(word + mark) == self._merged(word.lower()) + self._ids(mark) for word in PLAIN_PROBE for mark in ("", ".", '",')
+        )
+        self.words = Remembered(self._encode_word, REMEMBERED_WORDS)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _merged(self, word: str) -> list[int]:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return [token.id for token in self.merges.tokenize(word)]
+
+    def _encode_word(self, word: str) -> bytes:
+        if self.plain:
+            stem = word.rstrip(punctuation)
+            low = stem.lower()
+            if low.isalpha() and max(low) <= LAST_PLAIN_LETTER:
+                if low != word:
+                    return self.words[low] + self.words[word[len(stem) :]]
+                return array("I", self._merged(word)).tobytes()
+        return array("I", self._ids(word)).tobytes()
+
     def encode(self, text: str) -> np.ndarray:
         if not self.apart:
             return np.array(self._ids(text), "<u4")
