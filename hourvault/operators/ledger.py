@@ -4,16 +4,17 @@ A document is accepted ("new") at most once per digest and once per file name, i
 fixed order of attempts. Acceptance is computed for a whole batch of runs at once as a
 first-come independent set: in each round, a candidate that comes first both among the
 pending rows with its digest and among those with its file name is accepted, and every
-pending row sharing a digest or name with it is rejected. Rounds are two window passes
-keyed by digest and by name, so no step gathers a run, a location or the ledger into one
-task; the number of rounds is the longest chain of rejections, which is short.
+pending row sharing a digest or name with it is rejected. A round takes the first row of
+each digest and of each name, which Spark combines before the shuffle, so no step gathers
+all copies of a document, a run, a location or the ledger into one task; the number of
+rounds is the longest chain of rejections, which is short.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourvault.functions.naming import parse_file_name, raw_object_key
@@ -64,28 +65,17 @@ def newness_filter(fetches: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def first_come_accept(candidates: DataFrame, order) -> DataFrame:
     """Accept candidates in ``order`` so that no digest and no file name is accepted twice."""
-    order_cols = [F.col(c).asc() for c in order]
-    by_digest = Window.partitionBy("file_digest").orderBy(*order_cols)
-    by_name = Window.partitionBy("file_name").orderBy(*order_cols)
+    row = F.struct(*order, *(c for c in candidates.columns if c not in order))
     accepted: DataFrame | None = None
     pending = cut_lineage(candidates)
     while not pending.isEmpty():
-        ranked = cut_lineage(
-            pending.withColumn("_rd", F.row_number().over(by_digest)).withColumn("_rn", F.row_number().over(by_name))
+        first_of_digest, first_of_name = (
+            pending.groupBy(key).agg(F.min(row).alias("row")).select("row.*") for key in ("file_digest", "file_name")
         )
-        first = (F.col("_rd") == 1) & (F.col("_rn") == 1)
-        winners = ranked.where(first).drop("_rd", "_rn")
+        winners = cut_lineage(first_of_digest.intersect(first_of_name))
         accepted = winners if accepted is None else accepted.unionByName(winners)
-        pending = (
-            ranked.where(~first)
-            .drop("_rd", "_rn")
-            .join(winners.select("file_digest"), "file_digest", "left_anti")
-            .join(winners.select("file_name"), "file_name", "left_anti")
-        )
-        pending = cut_lineage(pending)
-    if accepted is None:
-        return candidates.limit(0)
-    return cut_lineage(accepted)
+        pending = cut_lineage(_not_in_ledger(pending, winners))
+    return candidates.limit(0) if accepted is None else accepted
 
 
 def _not_in_ledger(rows: DataFrame, ledger: DataFrame) -> DataFrame:
