@@ -114,39 +114,28 @@ def replay_ingest_backfill(
 ) -> DataFrame:
     """Re-ingest the whole fetch log: status, archive, ledger and curated rows.
 
-    Runs are processed one UTC day of runs at a time, in order. Each day is classified
-    against the initial ledger plus the documents that earlier recorded runs accepted;
-    its statuses are recorded only after every sink for it has succeeded, so a stopped
-    backfill continues from the last completed day and repeats no recorded run. Returns
-    the curated rows of every accepted document.
+    All runs not yet recorded are classified in one pass, against the initial ledger plus the
+    documents that recorded runs accepted. Their statuses are recorded only after every sink
+    has succeeded, so a backfill started again continues after the last recorded run, and what
+    a stopped one has stored is not stored twice. Returns the curated rows of every accepted
+    document.
     """
     configure(spark)
     seed_ledger(spark, lake, initial_ledger)
     lk.register_curated_table(spark, lake)
     status_path = _status_root(lake)
-    base = initial_ledger.select(*[f.name for f in LEDGER_SCHEMA.fields])
-
-    def recorded() -> DataFrame | None:
-        return spark.read.parquet(status_path) if lk.path_exists(spark, status_path) else None
-
-    done = recorded()
-    pending = fetches if done is None else fetches.join(done.select("run_at").distinct(), "run_at", "left_anti")
-    # One row per pending run day: a short list bounded by the days the fetch log spans.
-    days = [r[0] for r in pending.select(F.to_date("run_at").alias("d")).distinct().orderBy("d").collect()]
-    for day in days:
-        todays = pending.where(F.to_date("run_at") == F.lit(day))
-        done = recorded()
-        prior = base if done is None else base.unionByName(new_ledger_rows(done))
-        classified = cut_lineage(with_object_keys(classify_runs(digested_attempts(todays), prior)))
-        new = classified.where(F.col("status") == "new")
-        if not new.isEmpty():
-            _store(spark, todays, new, lake)
-        classified.select(
-            "fetch_id", "run_at", "location_name", "file_name", "file_digest", "status",
-            "requested_at", "object_key",
-        ).write.mode("append").parquet(status_path)
-    if not lk.path_exists(spark, status_path):
-        return lk.curated_table(spark, lake).limit(0)
+    prior, pending = initial_ledger.select(*[f.name for f in LEDGER_SCHEMA.fields]), fetches
+    if lk.path_exists(spark, status_path):
+        done = spark.read.parquet(status_path)
+        prior = prior.unionByName(new_ledger_rows(done))
+        pending = fetches.join(done.select("run_at").distinct(), "run_at", "left_anti")
+    classified = cut_lineage(with_object_keys(classify_runs(digested_attempts(pending), prior)))
+    new = classified.where(F.col("status") == "new")
+    if not new.isEmpty():
+        _store(spark, pending, new, lake)
+    classified.select(
+        "fetch_id", "run_at", "location_name", "file_name", "file_digest", "status", "requested_at", "object_key"
+    ).write.mode("append").parquet(status_path)
     accepted = spark.read.parquet(status_path).where(F.col("status") == "new")
     return loaded_rows_of(spark, accepted, lake)
 
