@@ -24,6 +24,8 @@ REMEMBERED_PIECES = 200_000
 # Longer pieces are merged with a heap, whose cost grows almost in proportion to the length.
 LONG_PIECE = 100
 CHUNK_CHARS = 1 << 20
+# Tokens decoded at a time, so that a very long text needs little memory besides itself.
+DECODED_TOKENS = 1 << 16
 
 NO_RANK = 1 << 62
 
@@ -126,8 +128,10 @@ class BytePairCodec:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> bytes:
         """The bytes of consecutive tokens; ``offsets`` may count from an earlier token."""
-        if not len(ids):
-            return b""
+        blocks = range(0, len(ids), DECODED_TOKENS)
+        return b"".join(self._decode_block(ids[n : n + DECODED_TOKENS], offsets[n : n + DECODED_TOKENS]) for n in blocks)
+
+    def _decode_block(self, ids: np.ndarray, offsets: np.ndarray) -> bytes:
         sizes = self.sizes[ids]
         ends = offsets.astype(np.int64) - (int(offsets[0]) - int(sizes[0]))
         return self.letters[np.repeat(self.starts[ids] - (ends - sizes), sizes) + np.arange(ends[-1])].tobytes()
