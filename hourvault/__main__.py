@@ -3,17 +3,29 @@
     python -m hourvault daily_min_max /data/forecasts --master "local[8]" --show 20
     python -m hourvault daily_min_max /data/forecasts --output /data/out/daily_min_max
     spark-submit --py-files hourvault.zip hourvault/__main__.py load_forecasts /data/forecasts
+
+``hourly_run`` fetches the forecasts of the locations in ``location_config`` and adds the new ones
+to a lasting lake. A scheduler calls it every hour with the same lake:
+
+    python -m hourvault hourly_run /data/forecasts --lake /data/lake --url https://forecasts.example/v1
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
 
 from hourvault import jobs
+from hourvault.operators import acquire
+from hourvault.plans import ingest
 from hourvault.session import configure
+from hourvault.sources import tables
+
+
+HOURLY_RUN = "hourly_run"
 
 
 def available_jobs() -> dict:
@@ -24,21 +36,38 @@ def available_jobs() -> dict:
     }
 
 
+def run_moment(text: str) -> dt.datetime:
+    """A UTC moment from ISO text; other offsets are converted."""
+    moment = dt.datetime.fromisoformat(text)
+    return moment.astimezone(dt.timezone.utc) if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+
+
 def main(argv=None) -> None:
     table = available_jobs()
     parser = argparse.ArgumentParser(prog="hourvault", description="Run one hourvault job.")
-    parser.add_argument("job", choices=sorted(table))
+    parser.add_argument("job", choices=sorted([*table, HOURLY_RUN]))
     parser.add_argument("data_dir", help="folder holding {name}.parquet data sets")
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--output", default=None, help="write the result as Parquet to this folder")
+    hourly = parser.add_argument_group(HOURLY_RUN)
+    hourly.add_argument("--lake", help="folder of the lake that keeps archive, ledger and curated table")
+    hourly.add_argument("--url", help="address of the forecast service")
+    hourly.add_argument("--run-at", type=run_moment, help="scheduled hour in UTC; the current hour unless given")
     args = parser.parse_args(argv)
+    if args.job == HOURLY_RUN and not (args.lake and args.url):
+        parser.error(f"{HOURLY_RUN} needs --lake and --url")
 
     builder = SparkSession.builder.appName(f"hourvault-{args.job}")
     if args.master:
         builder = builder.master(args.master)
     spark = configure(builder.getOrCreate())
-    result = table[args.job](spark, args.data_dir)
+    if args.job == HOURLY_RUN:
+        run_at = args.run_at or dt.datetime.now(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
+        config = tables.location_config(spark, args.data_dir)
+        result = ingest.hourly_run(spark, config, run_at, args.lake, acquire.http_transport(args.url))
+    else:
+        result = table[args.job](spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

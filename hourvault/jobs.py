@@ -286,12 +286,11 @@ GROUP BY location_name, valid_year, valid_month
 
 
 def curated_sql(spark: SparkSession, d: str, sql_text: str = DEFAULT_CURATED_SQL) -> DataFrame:
-    """Register the curated data set as table ``weather_forecast`` and run SQL text over it.
+    """Run SQL text over the curated data set, read in place.
 
-    ``{table}`` in the text stands for the table's fully qualified name.
+    ``{table}`` in the text stands for the data set.
     """
-    lake = _curated_copy(spark, d, "sql")
-    return spark.sql(sql_text.replace("{table}", lk.table_name(lake)))
+    return spark.sql(sql_text, table=_wf(spark, d))
 
 
 def incremental_load(spark: SparkSession, d: str) -> DataFrame:

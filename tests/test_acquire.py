@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+from hourvault.__main__ import main
+from hourvault.operators import acquire
 from hourvault.plans import ingest
 from hourvault.schemas import CONFIG_SCHEMA
 from hourvault.sources import lake as lk
@@ -44,3 +46,15 @@ def test_hourly_run_fetches_retries_and_loads(spark):
     assert lk.curated_table(spark, lake).count() == 4
     again = ingest.ingest_run(spark, log, spark.createDataFrame([], "file_name string, file_digest string, meta_created_at timestamp, meta_updated_at timestamp"), lake, run_at)
     assert again.where("status = 'new'").count() == 0
+
+
+def test_hourly_runs_from_the_command_line_share_a_lake(spark, tmp_path, monkeypatch):
+    created = dt.datetime(2026, 1, 1)
+    config = spark.createDataFrame([("Toronto", 43.7, -79.4, True, True, False, False, False, True, created, created)], CONFIG_SCHEMA)
+    config.write.parquet(f"{tmp_path}/location_config.parquet")
+    monkeypatch.setattr(acquire, "http_transport", lambda url: transport)
+    for hour in ("2026-03-02T00:00", "2026-03-02T01:00"):
+        main(["hourly_run", str(tmp_path), "--lake", f"{tmp_path}/lake", "--url", "unused", "--run-at", hour])
+    assert spark.read.parquet(f"{tmp_path}/lake/fetch_log").count() == 2
+    assert lk.read_ledger(spark, f"{tmp_path}/lake").count() == 1
+    assert lk.curated_table(spark, f"{tmp_path}/lake").count() == 2
