@@ -16,26 +16,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourvault.schemas import HOURLY_VARIABLES, hourly_struct
+from hourvault.schemas import HOURLY_VARIABLES, document_struct
 
 # Top-level member that changes on every request and is not part of the forecast content.
 VOLATILE_FIELD = "generationtime_ms"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
+# Parsed after a document: only if the document is one whole JSON value does this come second.
+_END_MARK = ',{"end_of_document":true}'
 
 
 def parse_hourly(body: Column, variables=HOURLY_VARIABLES) -> Column:
-    """``from_json`` of a document into struct(hourly struct, _corrupt_record).
+    """Struct(hourly) of a document; NULL unless the body is one whole JSON object.
 
-    NULL for a body that does not end an object, as when other text follows it.
+    The body is parsed as the first element of a list that ends with a mark, so a truncated body and
+    text after the object are both noticed in the same pass. A series that is not a list is NULL.
+    Its elements stay text, so that one odd value does not spoil the others; see :func:`numbers`.
     """
-    whole = F.rtrim(body, F.lit(" \r\n\t")).endswith("}")
-    return F.when(whole, F.from_json(body, hourly_struct(variables), _JSON_OPTIONS))
+    listed = F.concat(F.lit("["), body, F.lit(_END_MARK + "]"))
+    parts = F.from_json(listed, T.ArrayType(document_struct(variables)), {"allowSingleQuotes": "false"})
+    return F.when((F.size(parts) == 2) & F.get(parts, 1)["end_of_document"], F.get(parts, 0))
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the parsed document was a JSON object (not truncated, not an array or scalar)."""
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    return parsed.isNotNull()
+
+
+def numbers(series: Column) -> Column:
+    """A series of a parsed document as numbers; NULL where an element is none."""
+    return series.try_cast("array<double>")
 
 
 class _NumberText(str):

@@ -105,16 +105,11 @@ CONFIG_SCHEMA = T.StructType(
 )
 
 
-def hourly_struct(variables=HOURLY_VARIABLES) -> T.StructType:
-    """Read schema of a forecast document: only ``hourly`` is materialized, plus a corrupt marker."""
-    fields = [T.StructField("time", T.ArrayType(T.StringType()))]
-    fields += [T.StructField(v, T.ArrayType(T.DoubleType())) for v in variables]
-    return T.StructType(
-        [
-            T.StructField("hourly", T.StructType(fields)),
-            T.StructField("_corrupt_record", T.StringType()),
-        ]
-    )
+def document_struct(variables=HOURLY_VARIABLES) -> T.StructType:
+    """Read schema of a forecast document: only ``hourly`` is materialized, plus a mark put after it."""
+    hourly = T.StructType([T.StructField(name, T.ArrayType(T.StringType())) for name in ("time", *variables)])
+    return T.StructType([T.StructField("hourly", hourly), T.StructField("end_of_document", T.BooleanType())])
+
 
 ALL_VARIABLE_SCHEMA = T.StructType(
     list(CURATED_SCHEMA.fields)

@@ -74,6 +74,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    Later steps read the files instead of recomputing ``df``, also after executors are lost, and
+    joins are planned by the files' real size.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_parallelism(spark: SparkSession) -> int:
     """Writer tasks for a partitioned write: at least one per core so that many small
     partition files are opened in parallel; the cluster's shuffle setting wins when larger."""

@@ -95,3 +95,17 @@ def test_only_whole_strict_objects_parse(spark):
     df = spark.createDataFrame([(n, body) for n, body in enumerate(bodies)], "n int, body string")
     found = df.where(is_json_object(parse_hourly(F.col("body"), ()))).collect()
     assert sorted(row.n for row in found) == [0, 1]
+
+
+def test_only_whole_json_objects_count_as_documents(spark):
+    from hourvault.functions.documents import canonical_document, is_json_object, parse_hourly
+
+    # Deliberately damaged bodies, made up for the test.
+    bodies = [
+        '{"hourly":{"time":["a"]}}', "{}", ' {"a":1} \n', '{"hourly":[]}', '{"hourly":5}', '{"hourly":{"time":"n/a"}}',
+        '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1}],[{"b":2}', '{"a":1}x}', '{"a":1},{"end_of_document":true}',
+        "{'a':1}", '{"hourly":{"time":["a"', "[1]", '[{"a":1}]', "5", "null", "", None,
+    ]
+    df = spark.createDataFrame([(n, body) for n, body in enumerate(bodies)], "n int, body string")
+    found = {row.n for row in df.where(is_json_object(parse_hourly(F.col("body")))).collect()}
+    assert found == {n for n, body in enumerate(bodies) if canonical_document(body) is not None} == set(range(6))
