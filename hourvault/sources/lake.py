@@ -6,6 +6,7 @@ Layout under one lake root::
     forecast_curated/location_name=L/valid_year=Y/valid_month=M/valid_day=D/part-*.parquet
     ledger/part-*.parquet
     rejects/part-*.parquet
+    loads/part-*.parquet
 
 The raw zone stores each document as a text file in its own capture-minute directory.
 Spark names the files, so an object's logical key is rebuilt from the directory values:
@@ -15,6 +16,8 @@ the document name follows from location and capture minute.
 from __future__ import annotations
 
 import hashlib
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,10 @@ from hourvault.sources.tables import with_location_default
 CURATED_DIR = "forecast_curated"
 LEDGER_DIR = "ledger"
 REJECTS_DIR = "rejects"
+# Which documents loads began and finished to add to the curated table.
+LOADS_DIR = "loads"
+LINEAGE = ("raw_object_key", "location_name", "capture_datetime_utc")
+LOADS_SCHEMA = "raw_object_key string, location_name string, capture_datetime_utc timestamp, finished boolean"
 TABLE = "weather_forecast"
 # Where maintenance moved partitions to. Spark ignores folders that start with an underscore.
 MOVES_DIR = "_moved_partitions"
@@ -153,6 +160,26 @@ def curated_table(spark: SparkSession, lake: str) -> DataFrame:
     return with_location_default(spark.table(table_name(lake))).select(*CURATED_COLUMNS)
 
 
+def record_load(docs: DataFrame, lake: str, finished: bool) -> None:
+    """Note in the lake that a load of these documents begins, or that it has finished."""
+    noted = docs.select(*LINEAGE).distinct().withColumn("finished", F.lit(finished))
+    noted.write.mode("append").parquet(f"{lake.rstrip('/')}/{LOADS_DIR}")
+
+
+def unfinished_documents(spark: SparkSession, lake: str) -> DataFrame:
+    """Lineage of documents whose load began but never finished; part of their rows may be stored."""
+    path = f"{lake.rstrip('/')}/{LOADS_DIR}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LOADS_SCHEMA).select(*LINEAGE)
+    noted = spark.read.schema(LOADS_SCHEMA).parquet(path)
+    return noted.groupBy(*LINEAGE).agg(F.bool_or("finished").alias("finished")).where("NOT finished").select(*LINEAGE)
+
+
+def same_document(a: DataFrame, b: DataFrame):
+    """Join condition: rows of one document, by lineage."""
+    return [a[c].eqNullSafe(b[c]) for c in LINEAGE]
+
+
 # ---------------------------------------------------------------- raw zone
 
 
@@ -181,12 +208,26 @@ def write_raw_objects(docs: DataFrame, lake: str) -> None:
     )
 
 
-def read_raw_zone(spark: SparkSession, lake: str) -> DataFrame:
-    """The raw zone as (object_key, body, archived_at); archived_at is the file's write time."""
+def _object_folder(lake: str, key: str) -> str:
+    """The folder of an object. In folder names Spark writes some characters as % and their hex code."""
+    levels = (level.partition("=") for level in key.split("/")[1:-1])
+    escaped = (
+        name + sign + re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda found: f"%{ord(found[0]):02X}", value)
+        for name, sign, value in levels
+    )
+    return "/".join([raw_root(lake), *escaped])
+
+
+def read_raw_zone(spark: SparkSession, lake: str, keys: Iterable[str] | None = None) -> DataFrame:
+    """The raw zone as (object_key, body, archived_at); archived_at is the file's write time.
+
+    With ``keys``, only the folders of those objects are listed and read; an unknown key is an error.
+    """
     root = raw_root(lake)
-    if not path_exists(spark, root):
+    folders = [root] if keys is None else sorted({_object_folder(lake, key) for key in keys})
+    if not folders or not path_exists(spark, root):
         return spark.createDataFrame([], "object_key string, body string, archived_at timestamp")
-    df = spark.read.schema(_RAW_READ_SCHEMA).option("basePath", root).text(root)
+    df = spark.read.schema(_RAW_READ_SCHEMA).option("basePath", root).text(folders)
     capture = F.try_to_timestamp(
         F.concat(*[F.col(c) for c in RAW_PARTITIONS[1:]]), F.lit("yyyyMMddHHmm")
     )

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourvault.functions.naming import key_lineage
-from hourvault.operators.curate import parse_documents, rejects_of_documents, rows_of_documents
-from hourvault.plans.load import insert_curated
+from hourvault.operators.curate import parse_documents, rejects_of_documents
+from hourvault.plans.load import insert_documents
 from hourvault.session import configure, cut_lineage
 from hourvault.sources import lake as lk
 from hourvault.streaming.common import run_available, start_continuous
 
-LINEAGE = ["raw_object_key", "location_name", "capture_datetime_utc"]
-
 
 def _not_yet_loaded(batch: DataFrame, lake: str) -> DataFrame:
     """Objects of the batch whose lineage (name, location, capture) is not in the table yet.
@@ -23,9 +21,9 @@ def _not_yet_loaded(batch: DataFrame, lake: str) -> DataFrame:
     """
     spark = batch.sparkSession
     keyed = batch.select("object_key", "body", *key_lineage(F.col("object_key")))
-    loaded = lineage_of_locations(spark, keyed.select("location_name"), lake)
-    cond = [keyed[c].eqNullSafe(loaded[c]) for c in LINEAGE]
-    return keyed.join(loaded, cond, "left_anti").select("object_key", "body")
+    stored, unfinished = lineage_of_locations(spark, keyed.select("location_name"), lake), lk.unfinished_documents(spark, lake)
+    loaded = stored.join(unfinished, lk.same_document(stored, unfinished), "left_anti")
+    return keyed.join(loaded, lk.same_document(keyed, loaded), "left_anti").select("object_key", "body")
 
 
 def lineage_of_locations(spark: SparkSession, locations: DataFrame, lake: str) -> DataFrame:
@@ -34,7 +32,7 @@ def lineage_of_locations(spark: SparkSession, locations: DataFrame, lake: str) -
     Joined on the partition column, so Spark can skip other locations' folders while it runs.
     The empty location lives in the default (NULL) partition.
     """
-    table = spark.table(lk.table_name(lake)).select(*LINEAGE)
+    table = spark.table(lk.table_name(lake)).select(*lk.LINEAGE)
     named = table.join(locations.distinct(), "location_name", "left_semi")
     unnamed = table.where(F.col("location_name").isNull()).withColumn("location_name", F.lit(""))
     return named.unionByName(unnamed).distinct()
@@ -45,7 +43,7 @@ def load_batch(batch: DataFrame, lake: str) -> None:
     docs = cut_lineage(parse_documents(_not_yet_loaded(batch.dropDuplicates(["object_key"]), lake)))
     if docs.isEmpty():
         return
-    insert_curated(rows_of_documents(docs), lake)
+    insert_documents(docs, lake)
     lk.write_rejects(rejects_of_documents(docs), lake)
 
 

@@ -143,3 +143,42 @@ def test_rejects_are_written_once(spark, sf001):
     rejects = spark.read.parquet(lk.rejects_root(lake)).count()
     load.curate_missing(spark, raw, lake)
     assert spark.read.parquet(lk.rejects_root(lake)).count() == rejects > 0
+
+
+def test_half_stored_load_is_completed_by_the_next(spark, sf001, monkeypatch):
+    raw = tables.raw_objects(spark, sf001)
+    whole, stopped = tempfile.mkdtemp(prefix="lake-"), tempfile.mkdtemp(prefix="lake-")
+    load.curate_missing(spark, raw, whole)
+    insert = load.insert_curated
+
+    def insert_half(rows, lake):
+        insert(rows.where(F.hash("valid_datetime_utc") % 2 == 0), lake)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(load, "insert_curated", insert_half)
+        with pytest.raises(KeyboardInterrupt):
+            load.curate_missing(spark, raw, stopped)
+    total = lk.curated_table(spark, whole).count()
+    assert 0 < lk.curated_table(spark, stopped).count() < total
+    load.curate_missing(spark, raw, stopped)
+    assert differences(lk.curated_table(spark, stopped).toPandas(), lk.curated_table(spark, whole).toPandas()) == []
+    assert load.curate_missing(spark, raw, stopped).count() == 0
+
+
+def test_loading_given_keys_reads_only_their_folders(spark):
+    # Made-up documents; one location has characters that folder names cannot hold.
+    names = ["Ely", "Sao Tomé", "A:b 'c' 50%"]
+    docs = spark.createDataFrame(
+        [(name, f"2026-01-0{day} 10:05:00", '{"hourly":{"time":["2026-01-05T00:00"],"temperature_2m":[1.5]}}') for name in names for day in (5, 6)],
+        "location_name string, capture string, document string",
+    ).withColumn("capture_datetime_utc", F.col("capture").cast("timestamp"))
+    lake = tempfile.mkdtemp(prefix="lake-")
+    lk.write_raw_objects(docs, lake)
+    keys = sorted(row.object_key for row in lk.read_raw_zone(spark, lake).collect() if "capture_day=05" in row.object_key)
+    chosen = lk.read_raw_zone(spark, lake, keys)
+    assert sorted(row.object_key for row in chosen.collect()) == keys and len(keys) == 3
+    assert len(chosen.inputFiles()) == 3
+    assert load.load_keys(spark, lake, keys).count() == 3
+    assert load.load_keys(spark, lake, keys).count() == 0
+    assert lk.read_raw_zone(spark, lake, []).count() == 0
