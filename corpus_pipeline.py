@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from hourvault.llm import benchmark_leaks, languages, near_copies, secret_ledger
 from hourvault.llm.jobs import held_out, token_digests, tokenizer_file
-from hourvault.llm.texts import open_table, stored
-from hourvault.session import work_dir
+from hourvault.llm.texts import open_table
+from hourvault.session import stored, work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

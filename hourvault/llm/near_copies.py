@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hourvault.llm.components import connected_components
-from hourvault.llm.texts import stored, utf8
+from hourvault.llm.texts import utf8
+from hourvault.session import stored
 
 HASH_SEED = 42
 MAX_BITS = 2

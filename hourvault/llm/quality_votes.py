@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourvault.llm.texts import character_table, code_points, stored, utf8
+from hourvault.llm.texts import character_table, code_points, utf8
+from hourvault.session import stored
 
 WINDOW_WORDS = 5
 SYMBOLS = b"#*$%&|<>"
