@@ -2,14 +2,14 @@
 
 URLs that rules accept or reject train two Markov models over characters. A character's
 probability after the three characters before it is smoothed with its probability after two, one
-and none. What each longer context adds to the log-likelihood ratio of the two models is kept in
-a table of fixed size, addressed by a hash of the characters. So a URL is scored within its own
-row, with built-in functions only, and nothing grows with the number of URLs but their scan.
+and none. The log-likelihood ratio of the two models is a sum of weights of the character
+sequences in a URL. Sequences and weights are a table that grows with what is learnt; every
+distinct URL's sequences are joined with it, and those never learnt weigh nothing, which leaves
+the decision to the shorter ones.
 """
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +26,13 @@ RULES = {
     "net/fr/": "block",
 }
 CONTEXT = 3
-# Entries of the ratio table; rarely do two sequences of characters share one.
-BUCKETS = 1 << 16
 # Weight of the shorter context, in observations of the longer one.
 SMOOTHING = 2.0
 # One in so many ruled URLs does not train the models but calibrates the threshold.
 CALIBRATION = 4
 SCORE_STEP = 0.02
+# Weights are whole multiples of this, so that their sums do not depend on the order of rows.
+WEIGHT_UNIT = 1e-9
 
 
 def host(url: Column | str) -> Column:
@@ -56,96 +56,84 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str] = RULES) -> C
     return F.coalesce(*cases, F.lit(None).cast("string"))
 
 
-def _ends(text: Column) -> Column:
-    """Positions of all characters after the padding that gives the first ones a context."""
-    return F.sequence(F.lit(CONTEXT + 1), F.length(text))
-
-
 def _padded(host: Column, path: Column) -> Column:
+    """Host and path with an end mark, after padding that gives the first characters a context."""
     return F.concat(F.lit("^" * CONTEXT), host, path, F.lit("$"))
 
 
-def train_ratios(urls: DataFrame) -> list[float]:
-    """The table of log-likelihood ratios from (text, accepted), padded texts and booleans.
+def _weight(ratio: Column) -> Column:
+    return F.round(F.log(ratio) / WEIGHT_UNIT).cast("long")
+
+
+def learn_weights(urls: DataFrame) -> DataFrame:
+    """(gram, own, context) from (text, accepted, pages): padded texts, booleans and how often each counts.
 
-    Each entry says how much its characters favour accepted URLs beyond what all but the first of
-    them do. Characters are counted in Spark; only the table reaches the driver.
+    ``own`` says how much a sequence of characters favours accepted URLs beyond what all but the
+    first of them do, and ``context`` how much its being followed by any character does. So a
+    sequence never learnt has the weights 0. Both are in units of ``WEIGHT_UNIT``.
     """
-    ends = urls.select("text", "accepted", F.explode(_ends(F.col("text"))).alias("end"))
+    ends = urls.select("text", "accepted", "pages", F.explode(F.expr(f"sequence({CONTEXT + 1}, length(text))")).alias("end"))
     counts = (
-        ends.select("accepted", F.expr(f"substring(text, end - {CONTEXT}, {CONTEXT + 1})").alias("gram"))
-        .groupBy("gram")
-        .agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no"))
+        ends.groupBy(F.expr(f"substring(text, end - {CONTEXT}, {CONTEXT + 1})").alias("gram"))
+        .agg(F.expr("sum(if(accepted, pages, 0))").alias("yes"), F.expr("sum(if(accepted, 0, pages))").alias("no"))
     )
     counts = stored(counts, "grams")
-    # Without any context: how common each character is, smoothed over 256 characters.
-    totals = counts.agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
-    level, ratios = None, []
+    # Before anything is known, each of 256 characters is equally likely.
+    level = urls.sparkSession.range(0, 1, 1, 1).select(
+        F.lit("").alias("gram"), F.lit(1 / 256).alias("p_yes"), F.lit(1 / 256).alias("p_no")
+    )
+    weights = []
     for size in range(1, CONTEXT + 2):
-        gram = F.expr(f"right(gram, {size})")
-        grams = counts.groupBy(gram.alias("gram")).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
-        if level is None:
-            sums = totals.first()
-            all_yes, all_no = sums["all_yes"] or 0, sums["all_no"] or 0
-            level = grams.select(
-                "gram",
-                "yes",
-                "no",
-                ((F.col("yes") + SMOOTHING / 256) / (all_yes + SMOOTHING)).alias("p_yes"),
-                ((F.col("no") + SMOOTHING / 256) / (all_no + SMOOTHING)).alias("p_no"),
-                F.lit(0.0).alias("shorter"),
-            )
-        else:
-            context = grams.groupBy(F.expr(f"left(gram, {size - 1})").alias("context")).agg(
-                F.sum("yes").alias("context_yes"), F.sum("no").alias("context_no")
-            )
-            shorter = level.select(F.col("gram").alias("tail"), F.col("p_yes").alias("q_yes"), F.col("p_no").alias("q_no"))
-            joined = grams.join(context, F.expr(f"left(gram, {size - 1})") == F.col("context")).join(
-                shorter, F.expr(f"right(gram, {size - 1})") == F.col("tail")
-            )
-            level = joined.select(
+        grams = counts.groupBy(F.expr(f"right(gram, {size})").alias("gram")).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+        contexts = grams.groupBy(F.expr(f"left(gram, {size - 1})").alias("context")).agg(
+            F.sum("yes").alias("context_yes"), F.sum("no").alias("context_no")
+        )
+        shorter = level.select(F.col("gram").alias("tail"), F.col("p_yes").alias("q_yes"), F.col("p_no").alias("q_no"))
+        joined = grams.join(contexts, F.expr(f"left(gram, {size - 1})") == F.col("context")).join(
+            shorter, F.expr(f"right(gram, {size - 1})") == F.col("tail")
+        )
+        yes, no = F.col("yes") + SMOOTHING * F.col("q_yes"), F.col("no") + SMOOTHING * F.col("q_no")
+        level = stored(
+            joined.select(
                 "gram",
-                "yes",
-                "no",
-                ((F.col("yes") + SMOOTHING * F.col("q_yes")) / (F.col("context_yes") + SMOOTHING)).alias("p_yes"),
-                ((F.col("no") + SMOOTHING * F.col("q_no")) / (F.col("context_no") + SMOOTHING)).alias("p_no"),
-                F.log(F.col("q_yes") / F.col("q_no")).alias("shorter"),
-            )
-        level = stored(level, "grams")
-        ratios.append(
-            level.select(
-                _bucket(F.col("gram")).alias("bucket"),
-                (F.col("yes") + F.col("no")).alias("n"),
-                (F.log(F.col("p_yes") / F.col("p_no")) - F.col("shorter")).alias("ratio"),
-            )
+                (yes / (F.col("context_yes") + SMOOTHING)).alias("p_yes"),
+                (no / (F.col("context_no") + SMOOTHING)).alias("p_no"),
+                _weight(yes / no * F.col("q_no") / F.col("q_yes")).alias("own"),
+            ),
+            "grams",
         )
-    entries = reduce(DataFrame.union, ratios).groupBy("bucket").agg(F.sum(F.col("n") * F.col("ratio")) / F.sum("n"))
-    table = [0.0] * BUCKETS
-    for bucket, ratio in entries.collect():
-        table[bucket] = round(ratio, 4)
-    return table
-
+        followed = _weight((F.col("context_no") + SMOOTHING) / (F.col("context_yes") + SMOOTHING))
+        weights.append(level.select("gram", "own", F.lit(0).cast("long").alias("context")))
+        weights.append(contexts.select(F.col("context").alias("gram"), F.lit(0).cast("long").alias("own"), followed.alias("context")))
+    table = reduce(DataFrame.union, weights).groupBy("gram").agg(F.sum("own").alias("own"), F.sum("context").alias("context"))
+    return stored(table, "weights")
 
-def _bucket(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(BUCKETS)).cast("int")
 
+def score_texts(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """(text_id, score) of (text_id, text), padded texts with distinct ids.
 
-def url_score(text: Column, table: list[float]) -> Column:
-    """Mean log-likelihood ratio per character of a padded text; above 0 favours accepted URLs."""
-    ratios = F.from_json(F.lit(json.dumps(table)), "array<double>")
+    The score is the mean log-likelihood ratio per character; above 0 favours accepted URLs.
+    """
+    ends = texts.select("text_id", "text", F.explode(F.expr(f"sequence({CONTEXT}, length(text))")).alias("end"))
     sizes = range(1, CONTEXT + 2)
-
-    def ratio(total: Column, end: Column) -> Column:
-        grams = (F.substring(text, end - F.lit(size - 1), F.lit(size)) for size in sizes)
-        return reduce(lambda sum, gram: sum + F.get(ratios, _bucket(gram)), grams, total)
-
-    return F.aggregate(_ends(text), F.lit(0.0), ratio) / (F.length(text) - CONTEXT)
+    grams = ends.select(
+        "text_id",
+        (F.col("end") > CONTEXT).alias("counts"),  # the padding itself is only a context
+        (F.col("end") < F.length("text")).alias("followed"),
+        F.explode(F.array(*(F.expr(f"substring(text, end - {size - 1}, {size})") for size in sizes))).alias("gram"),
+    )
+    total = F.expr("sum(if(counts, coalesce(own, 0), 0) + if(followed, coalesce(context, 0), 0))")
+    characters = F.count_if("counts") / len(sizes)
+    # Every character follows the empty context.
+    empty = weights.where("gram = ''").first()
+    sums = grams.join(weights, "gram", "left").groupBy("text_id").agg(total.alias("total"), characters.alias("characters"))
+    return sums.select("text_id", ((F.col("total") / F.col("characters") + (empty["context"] if empty else 0)) * WEIGHT_UNIT).alias("score"))
 
 
 def calibrate(scored: DataFrame) -> float:
-    """The score from which URLs are accepted: it errs least on (score, accepted), both kinds counting alike."""
+    """The score from which URLs are accepted: it errs least on (score, accepted, pages), both kinds counting alike."""
     steps = scored.groupBy(F.floor(F.col("score") / SCORE_STEP).alias("step")).agg(
-        F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")
+        F.expr("sum(if(accepted, pages, 0))").alias("yes"), F.expr("sum(if(accepted, 0, pages))").alias("no")
     )
     rows = sorted(steps.collect())
     yes, no = sum(row["yes"] for row in rows), sum(row["no"] for row in rows)
@@ -170,13 +158,20 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     URLs and those without '://' have an empty host and path. Repeated rows stay.
     """
     parts = pages.select(F.col(id_col), host(url_col).alias("host"), path(url_col).alias("path"))
-    judged = parts.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.coalesce(*(F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()))
-    text = _padded(F.col("host"), F.col("path"))
-    known = judged.where("rule IS NOT NULL").select(text.alias("text"), (by_rule == "allow").alias("accepted"))
+    texts = (
+        parts.groupBy("host", "path")
+        .agg(F.count("*").alias("pages"))
+        .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
+        .withColumn("accepted", by_rule == "allow")
+        .withColumn("text", _padded(F.col("host"), F.col("path")))
+        .withColumn("text_id", F.monotonically_increasing_id())
+    )
+    texts = stored(texts, "urls")
     held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION)) == 0
-    table = train_ratios(known.where(~held_out))
-    threshold = calibrate(known.where(held_out).select(url_score(F.col("text"), table).alias("score"), "accepted"))
-    score = url_score(text, table)
-    verdict = F.coalesce(by_rule, F.when(score >= threshold, "allow").otherwise("block"))
-    return judged.select(id_col, "host", "path", "rule", verdict.alias("verdict"), score.alias("score"))
+    weights = learn_weights(texts.where(F.col("accepted").isNotNull() & ~held_out))
+    scored = stored(texts.join(score_texts(texts, weights), "text_id"), "urls")
+    threshold = calibrate(scored.where(F.col("accepted").isNotNull() & held_out))
+    verdict = F.coalesce(by_rule, F.when(F.col("score") >= threshold, "allow").otherwise("block"))
+    judged = scored.select("host", "path", "rule", verdict.alias("verdict"), "score")
+    return parts.join(judged, ["host", "path"]).select(id_col, "host", "path", "rule", "verdict", "score")
