@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourvault.llm import benchmark_leaks, languages, near_copies, secret_ledger
-from hourvault.llm.jobs import held_out, token_digests, tokenizer_file
+from hourvault.llm.jobs import encoded_documents, held_out, tokenizer_file
 from hourvault.llm.texts import open_table
 from hourvault.session import stored, work_dir
 
@@ -39,8 +39,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, with digests of the ids and of the text they decode to."""
-    return token_digests(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    """Token ids of every document and where each token ends in the text, with digests of the ids and of the text they decode to."""
+    return encoded_documents(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
 STAGES = [

@@ -110,10 +110,20 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of (doc_id, text)."""
+    return encoded_documents(docs, ranks).drop("ids", "offsets")
+
+
+def encoded_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """(doc_id, ids, offsets, n_tokens, ids_sha256, decoded_sha256) of (doc_id, text).
+
+    ``ids`` and ``offsets`` are those of :func:`hourvault.llm.byte_pairs.encode`.
+    """
     encoded = docs.select("doc_id", byte_pairs.encode("text", ranks).alias("tokens"))
-    decoded = encoded.select("doc_id", "tokens.ids", byte_pairs.decode("tokens.ids", "tokens.offsets", ranks).alias("decoded"))
+    decoded = encoded.select("doc_id", "tokens.*", byte_pairs.decode("tokens.ids", "tokens.offsets", ranks).alias("decoded"))
     return decoded.select(
         "doc_id",
+        "ids",
+        "offsets",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -1,6 +1,10 @@
 """The corpus pipeline keeps clean documents and acts on the others."""
 
+import numpy as np
+
 import corpus_pipeline
+from hourvault.llm.byte_pairs import BytePairCodec
+from hourvault.llm.jobs import tokenizer_file
 from hourvault.session import work_dir
 
 
@@ -28,4 +32,10 @@ def test_stages_on_small_documents(spark):
         kept.append(sorted(row.doc_id for row in docs.select("doc_id").collect()))
     assert kept == [[1, 2, 4, 5, 7], [1, 4, 5, 7], [1, 5, 7], [1, 5, 7]]
     assert docs.where("doc_id = 5").first().text == "here is ************************ for all"
-    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, root).collect()) == [1, 5, 7]
+    texts = {row.doc_id: row.text for row in docs.collect()}
+    codec = BytePairCodec(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    rows = corpus_pipeline.run(spark, root).collect()
+    assert sorted(row.doc_id for row in rows) == [1, 5, 7]
+    for row in rows:
+        ids, offsets = np.frombuffer(row.ids, "<u4"), np.frombuffer(row.offsets, "<u4")
+        assert len(ids) == row.n_tokens and codec.decode(ids, offsets).decode() == texts[row.doc_id]
