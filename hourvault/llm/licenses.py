@@ -25,9 +25,11 @@ NOTICES = {
     "creative commons attribution": "cc-by",
     "all rights reserved": "all-rights-reserved",
 }
-# One inserted, deleted or replaced character is allowed for so many letters; shorter notices
-# must be exact, as one error turns them into other words.
+# One inserted, deleted or replaced character is allowed for so many letters.
 LETTERS_PER_ERROR = 12
+# A shorter notice may have one error in its last word if that has so many letters. All else in it
+# must be exact, as one error turns short words into others.
+LONG_WORD = 7
 MATCHES = "struct<n_words: long, matches: array<struct<notice: string, label: string, first_word: long, n_words: long, errors: int, similarity: double>>>"
 
 
@@ -35,10 +37,16 @@ class Notice:
     def __init__(self, notice: str, label: str) -> None:
         self.notice, self.label = notice, label
         self.errors = len(notice) // LETTERS_PER_ERROR
+        exact, inexact = "", notice
+        if not self.errors:
+            start = notice.rfind(" ") + 1
+            exact, inexact = notice[:start], notice[start:]
+            self.errors = int(len(inexact) >= LONG_WORD)
         self.text = f" {notice} ".encode()  # whole words only
         size = -(-len(self.text) // (self.errors + 1))
         self.seeds = [(at, self.text[at : at + size]) for at in range(0, len(self.text), size)]
-        self.near = regex.compile(b"(?b) (?:%b){e<=%d} " % (regex.escape(notice.encode()), self.errors))
+        parts = regex.escape(exact.encode()), regex.escape(inexact.encode()), self.errors
+        self.near = regex.compile(b"(?b) %b(?:%b){e<=%d} " % parts)
 
     def find(self, text: bytes) -> list[tuple[int, int, int]]:
         """(errors, start, end) of separate places in ``text``, words joined and framed by spaces.
