@@ -11,6 +11,7 @@ import base64
 import heapq
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,11 @@ from pyspark.sql import functions as F
 from hourvault.llm.pretokens import split_pieces
 from hourvault.llm.texts import in_chunks
 
-REMEMBERED_PIECES = 200_000
+# Memory for known pieces and their ids, in each worker. Longer pieces rarely return.
+REMEMBERED_BYTES = 40_000_000
+LONGEST_REMEMBERED = 100
+# What an entry takes in a dictionary besides its key and value.
+ENTRY_BYTES = 100
 # Longer pieces are merged with a heap, whose cost grows almost in proportion to the length.
 LONG_PIECE = 100
 CHUNK_CHARS = 1 << 20
@@ -74,22 +79,25 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 class Remembered(dict):
     """Results by piece, computed when first asked for.
 
-    Holds up to ``limit`` pieces and as many that were asked for before those, so that common
-    pieces stay known and memory is bounded.
+    Holds up to ``limit`` bytes of pieces and results, and as many that were asked for before
+    those, so that common pieces stay known and memory is bounded.
     """
 
-    def __init__(self, compute: Callable, limit: int = REMEMBERED_PIECES) -> None:
+    def __init__(self, compute: Callable, limit: int = REMEMBERED_BYTES) -> None:
         super().__init__()
-        self.compute, self.limit, self.earlier = compute, limit, {}
+        self.compute, self.limit, self.size, self.earlier = compute, limit, 0, {}
 
     def __missing__(self, piece):
-        if len(self) >= self.limit:
-            self.earlier = dict(self)
-            self.clear()
+        if len(piece) > LONGEST_REMEMBERED:
+            return self.compute(piece)
         value = self.earlier.get(piece)
         if value is None:
             value = self.compute(piece)
+        if self.size >= self.limit:
+            self.earlier, self.size = dict(self), 0
+            self.clear()
         self[piece] = value
+        self.size += getsizeof(piece) + getsizeof(value) + ENTRY_BYTES
         return value
 
 

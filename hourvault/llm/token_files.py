@@ -32,7 +32,7 @@ from hourvault.llm.byte_pairs import Remembered
 from hourvault.llm.token_counts import byte_alphabet
 
 BLOCK_IDS = 1 << 16
-REMEMBERED_WORDS = 400_000
+REMEMBERED_BYTES = 80_000_000
 # Ids, documents, documents without an id (they come first), blocks, bits for each id, marker.
 FOOTER = struct.Struct("<QQQQI8s")
 MARKER = b"TOKENS01"
@@ -157,7 +157,7 @@ class WordEncoder:
         self.plain = not any(token.content.rstrip(punctuation).isalpha() for token in added) and all(
             self._ids(word + mark) == self._merged(word.lower()) + self._ids(mark) for word in PLAIN_PROBE for mark in ("", ".", '",')
         )
-        self.words = Remembered(self._encode_word, REMEMBERED_WORDS)
+        self.words = Remembered(self._encode_word, REMEMBERED_BYTES)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -185,7 +185,7 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_json: bytes) -> WordEncoder:
+def word_encoder(tokenizer_json: bytes) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
@@ -200,7 +200,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json)
         vocabulary = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         store, path = _file_system(folder)
         name = f"{uuid.uuid4().hex}.tokens"
