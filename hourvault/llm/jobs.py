@@ -6,6 +6,7 @@ to compare between runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from hourvault.llm import (
     benchmark_leaks,
     byte_pairs,
+    centroids,
     languages,
     licenses,
     near_copies,
     quality_votes,
     secret_ledger,
+    sequence_packing,
+    target_sampling,
     token_counts,
     token_files,
     url_filter,
@@ -28,6 +32,8 @@ from hourvault.session import work_dir
 
 END_ID = 2
 MAX_TOKENS = 1024
+SEQUENCE_TOKENS = 4096
+SEQUENCE_END_ID = 1
 BASE_NOTICES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -185,3 +191,30 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy group of every document."""
     groups = near_copies.near_copy_groups(open_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every usable embedding, how far it lies from the centre, and each cluster's spread."""
+    assigned, centres = centroids.cluster_vectors(open_table(spark, data_dir, "embeddings"), k=40, rounds=5, size=64, seed=2)
+    spread = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    rows = [
+        (n, spread.get(n, 0), sum(spread.values()), hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest())
+        for n, centre in enumerate(centres)
+    ]
+    # One row for each centroid.
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4096 tokens."""
+    docs = open_table(spark, data_dir, "documents")
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    return sequence_packing.pack_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS).drop("ids")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One in twenty documents, drawn so that they resemble the benchmark's texts, in order of their scores."""
+    docs, benchmark = open_table(spark, data_dir, "documents"), open_table(spark, data_dir, "benchmark")
+    drawn = target_sampling.draw_like_target(docs, benchmark, percent=5, min_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
