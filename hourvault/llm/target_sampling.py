@@ -136,7 +136,8 @@ def draw_like_target(
     """
     gains = bucket_gains(bucket_counts(docs, text_col), bucket_counts(target, text_col))
     weighed = docs.select(F.col(id_col), weigh_texts(text_col, gains).alias("found")).select(id_col, "found.*")
-    scored = weighed.withColumn("score", F.col("weight") + gumbel_noise(id_col, seed))
+    # Kept, because sorting over all tasks reads the rows twice.
+    scored = stored(weighed.withColumn("score", F.col("weight") + gumbel_noise(id_col, seed)), "scores")
     candidate = F.col("n_words") >= min_words
     ordered = in_order(scored, candidate.desc(), F.col("score").desc(), F.col(id_col).asc())
     drawn = ordered.where(candidate).count() * percent // 100
