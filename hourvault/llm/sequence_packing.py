@@ -181,7 +181,8 @@ def pack_documents(
     # One row for each task that cut pieces of a length, whatever the number of those pieces.
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = tasks.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    numbered = pieces.join(before, ["task", "length"])
+    # These rows grow with the corpus, so they are never broadcast.
+    numbered = pieces.join(before.hint("merge"), ["task", "length"])
     placed = numbered.withColumn("placed", place("length", F.col("before") + F.col("nth"), plan))
     return placed.select("doc_id", "piece", "start", "length", "ids", "ids_crc32", "placed.sequence_id", "placed.offset")
 
