@@ -6,7 +6,8 @@ Layout under one lake root::
     forecast_curated/location_name=L/valid_year=Y/valid_month=M/valid_day=D/part-*.parquet
     ledger/part-*.parquet
     rejects/part-*.parquet
-    loads/part-*.parquet
+    loaded/...                 which documents the curated table holds (see ``sources.loaded``)
+    _writers/...               whose turn it is to write (see ``sources.writers``)
 
 The raw zone stores each document as a text file in its own capture-minute directory.
 Spark names the files, so an object's logical key is rebuilt from the directory values:
@@ -26,19 +27,19 @@ from pyspark.sql import types as T
 from hourvault.functions.naming import RAW_ROOT, capture_file_name, raw_object_key
 from hourvault.session import cut_lineage, write_parallelism
 from hourvault.schemas import CURATED_COLUMNS, CURATED_SCHEMA, LEDGER_SCHEMA, PARTITION_COLUMNS
+from hourvault.sources.files import path_exists, qualified
 from hourvault.sources.tables import with_location_default
+from hourvault.sources.writers import confirm_turn, writing
 
 CURATED_DIR = "forecast_curated"
 LEDGER_DIR = "ledger"
 REJECTS_DIR = "rejects"
-# Which documents loads began and finished to add to the curated table.
-LOADS_DIR = "loads"
-LINEAGE = ("raw_object_key", "location_name", "capture_datetime_utc")
-LOADS_SCHEMA = "raw_object_key string, location_name string, capture_datetime_utc timestamp, finished boolean"
 TABLE = "weather_forecast"
 # Where maintenance moved partitions to. Spark ignores folders that start with an underscore.
 MOVES_DIR = "_moved_partitions"
 MOVES_SCHEMA = "location_name string, valid_year int, valid_month int, valid_day int, directory string, moved_at timestamp"
+# Table properties: the table's folder, and the last writer whose partitions this catalog knows.
+ROOT, SEEN_WRITER = "hourvault.root", "hourvault.seen_writer"
 
 RAW_PARTITIONS = ("location_name", "capture_year", "capture_month", "capture_day", "capture_hour", "capture_minute")
 _RAW_READ_SCHEMA = T.StructType(
@@ -71,13 +72,6 @@ def table_name(lake: str) -> str:
     return f"spark_catalog.lake_{digest[:16]}.{TABLE}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 # ---------------------------------------------------------------- curated table
 
 
@@ -88,6 +82,7 @@ def append_curated(rows: DataFrame, lake: str) -> None:
     while adaptive execution splits a skewed partition (a hot location's day) across
     several writers instead of one.
     """
+    confirm_turn(rows.sparkSession, lake)
     (
         rows.select(*CURATED_COLUMNS)
         .hint("rebalance", write_parallelism(rows.sparkSession), *PARTITION_COLUMNS)
@@ -100,20 +95,36 @@ def append_curated(rows: DataFrame, lake: str) -> None:
 def register_curated_table(spark: SparkSession, lake: str) -> None:
     """Declare the external partitioned table if absent and make every partition visible.
 
-    Partition folders that a stopped load committed without telling the catalog are found
-    too. The scan points every partition at its folder in the table's own directory, so those
-    that maintenance rewrote elsewhere are then pointed at their newest folder again.
+    Writes through the table add their own partitions to the catalog. So folders are only listed
+    when the table is new to the catalog, or if another catalog's writer or a stopped one wrote
+    last. The listing points every partition at its folder in the table's own directory; those that
+    maintenance rewrote elsewhere are then pointed at their newest folder again.
     """
     name, location = table_name(lake), curated_root(lake)
+    with writing(spark, lake) as turn:
+        if not spark.catalog.tableExists(name):
+            _create_table(spark, name, location)
+        known = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if known[ROOT] != qualified(spark, location):
+            raise ValueError(f"{name} belongs to {known[ROOT]}, not to {location}")
+        seen = int(known[SEEN_WRITER])
+        if seen < turn.number - 1 or (seen < turn.number and turn.after_stop):
+            _recover_partitions(spark, lake)
+        if seen < turn.number:
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SEEN_WRITER}' = '{turn.number}')")
+
+
+def _create_table(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURATED_SCHEMA.fields)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-        f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{location}'"
+        f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{location}' "
+        f"TBLPROPERTIES ('{ROOT}' = '{qualified(spark, location)}', '{SEEN_WRITER}' = '-1')"
     )
-    current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
-    if current.rstrip("/") != _qualified(spark, location):
-        raise ValueError(f"{name} belongs to {current}, not to {location}")
+
+
+def _recover_partitions(spark: SparkSession, lake: str) -> None:
+    name, location = table_name(lake), curated_root(lake)
     if path_exists(spark, location):
         spark.catalog.recoverPartitions(name)
         moves = f"{location}/{MOVES_DIR}"
@@ -128,6 +139,7 @@ def register_curated_table(spark: SparkSession, lake: str) -> None:
 def point_partitions(spark: SparkSession, lake: str, moves: DataFrame) -> None:
     """Point partitions of the lake's table at other folders: (partition columns, directory)."""
     name = table_name(lake)
+    confirm_turn(spark, lake)
     for move in moves.toLocalIterator():
         spec = ", ".join(f"{c}={partition_literal(move[c])}" for c in PARTITION_COLUMNS)
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
@@ -140,13 +152,6 @@ def record_moves(spark: SparkSession, lake: str, moves: DataFrame) -> None:
     moves.withColumn("moved_at", F.current_timestamp()).write.mode("append").parquet(f"{curated_root(lake)}/{MOVES_DIR}")
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(p).toString()).rstrip("/")
-
-
 def partition_literal(value) -> str:
     if value is None or value == "":
         return "null"
@@ -160,26 +165,6 @@ def curated_table(spark: SparkSession, lake: str) -> DataFrame:
     return with_location_default(spark.table(table_name(lake))).select(*CURATED_COLUMNS)
 
 
-def record_load(docs: DataFrame, lake: str, finished: bool) -> None:
-    """Note in the lake that a load of these documents begins, or that it has finished."""
-    noted = docs.select(*LINEAGE).distinct().withColumn("finished", F.lit(finished))
-    noted.write.mode("append").parquet(f"{lake.rstrip('/')}/{LOADS_DIR}")
-
-
-def unfinished_documents(spark: SparkSession, lake: str) -> DataFrame:
-    """Lineage of documents whose load began but never finished; part of their rows may be stored."""
-    path = f"{lake.rstrip('/')}/{LOADS_DIR}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LOADS_SCHEMA).select(*LINEAGE)
-    noted = spark.read.schema(LOADS_SCHEMA).parquet(path)
-    return noted.groupBy(*LINEAGE).agg(F.bool_or("finished").alias("finished")).where("NOT finished").select(*LINEAGE)
-
-
-def same_document(a: DataFrame, b: DataFrame):
-    """Join condition: rows of one document, by lineage."""
-    return [a[c].eqNullSafe(b[c]) for c in LINEAGE]
-
-
 # ---------------------------------------------------------------- raw zone
 
 
@@ -189,6 +174,7 @@ def write_raw_objects(docs: DataFrame, lake: str) -> None:
     Dynamic partition overwrite replaces exactly the capture-minute directories written,
     so storing under an existing key replaces that object and leaves all others alone.
     """
+    confirm_turn(docs.sparkSession, lake)
     ts = F.col("capture_datetime_utc")
     parts = [
         F.col("location_name"),
@@ -250,6 +236,7 @@ def read_ledger(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def append_ledger(rows: DataFrame, lake: str) -> None:
+    confirm_turn(rows.sparkSession, lake)
     rows.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("append").parquet(ledger_root(lake))
 
 

@@ -3,48 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hourvault.functions.naming import key_lineage
-from hourvault.operators.curate import parse_documents, rejects_of_documents
-from hourvault.plans.load import insert_documents
-from hourvault.session import configure, cut_lineage
+from hourvault.plans.load import load_new_objects
+from hourvault.session import configure
 from hourvault.sources import lake as lk
 from hourvault.streaming.common import run_available, start_continuous
 
 
-def _not_yet_loaded(batch: DataFrame, lake: str) -> DataFrame:
-    """Objects of the batch whose lineage (name, location, capture) is not in the table yet.
-
-    The lineage triple tells apart two keys sharing a file name (a manual upload next to
-    the partitioned copy), and makes a replayed micro-batch add nothing.
-    """
-    spark = batch.sparkSession
-    keyed = batch.select("object_key", "body", *key_lineage(F.col("object_key")))
-    stored, unfinished = lineage_of_locations(spark, keyed.select("location_name"), lake), lk.unfinished_documents(spark, lake)
-    loaded = stored.join(unfinished, lk.same_document(stored, unfinished), "left_anti")
-    return keyed.join(loaded, lk.same_document(keyed, loaded), "left_anti").select("object_key", "body")
-
-
-def lineage_of_locations(spark: SparkSession, locations: DataFrame, lake: str) -> DataFrame:
-    """Distinct lineage triples already in the table, for the given locations only.
-
-    Joined on the partition column, so Spark can skip other locations' folders while it runs.
-    The empty location lives in the default (NULL) partition.
-    """
-    table = spark.table(lk.table_name(lake)).select(*lk.LINEAGE)
-    named = table.join(locations.distinct(), "location_name", "left_semi")
-    unnamed = table.where(F.col("location_name").isNull()).withColumn("location_name", F.lit(""))
-    return named.unionByName(unnamed).distinct()
-
-
 def load_batch(batch: DataFrame, lake: str) -> None:
-    """One micro-batch: flatten unseen objects, append, quarantine rejects, refresh."""
-    docs = cut_lineage(parse_documents(_not_yet_loaded(batch.dropDuplicates(["object_key"]), lake)))
-    if docs.isEmpty():
-        return
-    insert_documents(docs, lake)
-    lk.write_rejects(rejects_of_documents(docs), lake)
+    """One micro-batch: load its objects unless they are loaded already, as in a replayed batch."""
+    load_new_objects(batch.sparkSession, batch, lake)
 
 
 def incremental_load(
