@@ -21,6 +21,8 @@ from hourvault.plans.load import curate_missing, loaded_rows_of
 from hourvault.schemas import LEDGER_SCHEMA
 from hourvault.session import configure, cut_lineage
 from hourvault.sources import lake as lk
+from hourvault.sources.files import path_exists
+from hourvault.sources.writers import writing
 
 STATUS_DIR = "fetch_status"
 
@@ -29,7 +31,7 @@ RUN_COLUMNS = ("fetch_id", "location_name", "file_name", "file_digest", "status"
 
 def seed_ledger(spark: SparkSession, lake: str, initial: DataFrame) -> None:
     """Start the lake's ledger from an existing ledger the first time the lake is used."""
-    if not lk.path_exists(spark, lk.ledger_root(lake)):
+    if not path_exists(spark, lk.ledger_root(lake)):
         lk.append_ledger(initial, lake)
 
 
@@ -67,17 +69,19 @@ def ingest_run(
 
     ``run_at`` defaults to the earliest run; pass a UTC-aware datetime (a naive one is
     read in the Python process's local zone). Nothing is written when nothing is new;
-    a failed location only marks its own rows.
+    a failed location only marks its own rows. Of two calls at the same time one waits for the other.
     """
     configure(spark)
-    seed_ledger(spark, lake, initial_ledger)
     if run_at is None:
         run_at = fetches.agg(F.min("run_at")).first()[0]
     rows = fetches.where(F.col("run_at") == F.lit(run_at).cast("timestamp"))
-    classified = cut_lineage(with_object_keys(classify_runs(digested_attempts(rows), lk.read_ledger(spark, lake))))
-    new = classified.where(F.col("status") == "new")
-    if not new.isEmpty():
-        _store(spark, rows, new, lake)
+    with writing(spark, lake):
+        seed_ledger(spark, lake, initial_ledger)
+        lk.register_curated_table(spark, lake)
+        classified = cut_lineage(with_object_keys(classify_runs(digested_attempts(rows), lk.read_ledger(spark, lake))))
+        new = classified.where(F.col("status") == "new")
+        if not new.isEmpty():
+            _store(spark, rows, new, lake)
     return classified.select(*RUN_COLUMNS)
 
 
@@ -121,11 +125,16 @@ def replay_ingest_backfill(
     document.
     """
     configure(spark)
+    with writing(spark, lake):
+        return _replay(spark, fetches, initial_ledger, lake)
+
+
+def _replay(spark: SparkSession, fetches: DataFrame, initial_ledger: DataFrame, lake: str) -> DataFrame:
     seed_ledger(spark, lake, initial_ledger)
     lk.register_curated_table(spark, lake)
     status_path = _status_root(lake)
     prior, pending = initial_ledger.select(*[f.name for f in LEDGER_SCHEMA.fields]), fetches
-    if lk.path_exists(spark, status_path):
+    if path_exists(spark, status_path):
         done = spark.read.parquet(status_path)
         prior = prior.unionByName(new_ledger_rows(done))
         pending = fetches.join(done.select("run_at").distinct(), "run_at", "left_anti")

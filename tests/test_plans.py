@@ -182,3 +182,35 @@ def test_loading_given_keys_reads_only_their_folders(spark):
     assert load.load_keys(spark, lake, keys).count() == 3
     assert load.load_keys(spark, lake, keys).count() == 0
     assert lk.read_raw_zone(spark, lake, []).count() == 0
+
+
+@pytest.fixture
+def repeated(spark):
+    """A lake with made-up rows of two days, each stored twice; and a later row of the first day."""
+    times = "timestamp'2026-01-05 10:05:00' c", "timestamp'2026-01-06 00:00:00' + make_interval(0, 0, 0, 0, int(id)) v"
+    rows = spark.range(48).selectExpr("id", *times).selectExpr(
+        "'a.json' raw_object_key", "c capture_datetime_utc", "v valid_datetime_utc", "hour(v) valid_hour", "double(id) temperature_2m_celsius",
+        "'Ely' location_name", "year(v) valid_year", "month(v) valid_month", "day(v) valid_day",
+    )
+    lake = tempfile.mkdtemp(prefix="lake-")
+    load.append_rows(spark, rows, lake)
+    load.append_rows(spark, rows, lake)
+    return lake, rows.limit(1).withColumns({"raw_object_key": F.lit("b.json"), "temperature_2m_celsius": F.lit(-1.0)})
+
+
+@pytest.mark.parametrize("maintain, expected", [(maintenance.curated_dedup, 49), (maintenance.compact_partitions, 97)])
+def test_rows_appended_during_maintenance_stay(spark, repeated, monkeypatch, maintain, expected):
+    lake, late = repeated
+    replace, calls = maintenance._replace, []
+
+    def append_first(*args):
+        if not calls:
+            load.append_rows(spark, late, lake)
+        calls.append(args)
+        return replace(*args)
+
+    monkeypatch.setattr(maintenance, "_replace", append_first)
+    assert maintain(spark, lake).count() == expected
+    assert len(calls) == 2  # the partition that had changed was rewritten again
+    assert lk.curated_table(spark, lake).where("raw_object_key = 'b.json'").count() == 1
+    assert maintain(spark, lake).count() == expected and len(calls) == 2
