@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourvault.functions.naming import key_capture_time
 from hourvault.operators import archive, clusters, config, curate, fetches, grid, ledger, quality, series, skill, sketches, vintages
 from hourvault.plans import ingest, load, maintenance
 from hourvault.schemas import CURATED_SCHEMA, FETCH_SCHEMA, RAW_OBJECT_SCHEMA, UNIT_LABELLED_NAMES
@@ -146,6 +147,18 @@ def ingest_run(spark: SparkSession, d: str) -> DataFrame:
     return ingest.ingest_run(spark, _fetches(spark, d), _ledger(spark, d), work_dir(spark, "ingest"))
 
 
+def hourly_lake_runs(spark: SparkSession, d: str) -> DataFrame:
+    """Ingest hour after hour into one lake and report what each call added and what SQL then sees."""
+    return ingest.report_hourly_runs(spark, _fetches(spark, d), _ledger(spark, d), work_dir(spark, "hourly-runs"))
+
+
+def ledger_repair(spark: SparkSession, d: str) -> DataFrame:
+    """Log the archived documents that the ledger lacks, and say what became of each."""
+    lake, raw = work_dir(spark, "ledger-repair"), _raw(spark, d)
+    ingest.seed_ledger(spark, lake, _ledger(spark, d))
+    return ingest.repair_ledger(spark, raw, lake)
+
+
 def replay_ingest_backfill(spark: SparkSession, d: str) -> DataFrame:
     return ingest.replay_ingest_backfill(spark, _fetches(spark, d), _ledger(spark, d), work_dir(spark, "backfill"))
 
@@ -259,6 +272,24 @@ def curate_missing(spark: SparkSession, d: str) -> DataFrame:
     return load.curate_missing(spark, _raw(spark, d), lake)
 
 
+# The documents that load_listed_objects lists: those captured in this month (UTC).
+LISTED_FROM, LISTED_UNTIL = "2026-02-01", "2026-03-01"
+
+
+def load_listed_objects(spark: SparkSession, d: str) -> DataFrame:
+    """Load exactly the listed raw objects; any unknown key stops the job before it writes."""
+    lake, raw = work_dir(spark, "listed"), _raw(spark, d)
+    captured = key_capture_time(F.col("object_key"))
+    keys = raw.where((captured >= F.lit(LISTED_FROM).cast("timestamp")) & (captured < F.lit(LISTED_UNTIL).cast("timestamp")))
+    load.load_listed_objects(spark, raw, keys, lake)
+    return lk.curated_table(spark, lake)
+
+
+def refresh_replaced_documents(spark: SparkSession, d: str) -> DataFrame:
+    """Replace the curated rows of documents whose archived body has changed since their load."""
+    return maintenance.refresh_replaced_documents(spark, _raw(spark, d), _curated_copy(spark, d, "refresh"))
+
+
 def curated_dedup(spark: SparkSession, d: str) -> DataFrame:
     return maintenance.curated_dedup(spark, _curated_copy(spark, d, "dedup"))
 
@@ -279,18 +310,15 @@ SELECT location_name, valid_year, valid_month,
        count(*) AS rows,
        count(DISTINCT capture_datetime_utc) AS vintages,
        avg(temperature_2m_celsius) AS mean_temp
-FROM {table}
+FROM weather_forecast
 WHERE valid_year IS NOT NULL
 GROUP BY location_name, valid_year, valid_month
 """
 
 
 def curated_sql(spark: SparkSession, d: str, sql_text: str = DEFAULT_CURATED_SQL) -> DataFrame:
-    """Run SQL text over the curated data set, read in place.
-
-    ``{table}`` in the text stands for the data set.
-    """
-    return spark.sql(sql_text, table=_wf(spark, d))
+    """Run SQL text that names ``weather_forecast`` on a lake with the data set's curated rows."""
+    return lk.lake_sql(spark, _curated_copy(spark, d, "curated-sql"), sql_text)
 
 
 def incremental_load(spark: SparkSession, d: str) -> DataFrame:
@@ -345,6 +373,10 @@ def vintage_skill(spark: SparkSession, d: str) -> DataFrame:
     return skill.vintage_skill(_wf(spark, d), tables.observations(spark, d))
 
 
+def corrected_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return skill.corrected_forecast(_wf(spark, d), tables.observations(spark, d))
+
+
 def forecast_convergence(spark: SparkSession, d: str) -> DataFrame:
     return skill.forecast_convergence(_wf(spark, d))
 

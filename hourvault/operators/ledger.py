@@ -17,7 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourvault.functions.naming import parse_file_name, raw_object_key
+from hourvault.functions.documents import content_digest
+from hourvault.functions.naming import base_name, parse_file_name, raw_object_key
 from hourvault.operators.fetches import digested_attempts
 from hourvault.session import cut_lineage
 
@@ -97,6 +98,26 @@ def ledger_uniqueness(fetches: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def ledger_repair(raw: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What becomes of each archived object whose name the ledger lacks.
+
+    ``added``: it enters the ledger; ``conflict``: its digest is logged already, or its name or
+    digest belongs to an object that was archived earlier and is added; ``unreadable``: its body is
+    not a JSON object. Columns: object_key, file_name, file_digest, outcome, archived_at.
+    """
+    named = raw.select("object_key", base_name(F.col("object_key")).alias("file_name"), "archived_at", "body")
+    unlogged = named.join(ledger.select("file_name"), "file_name", "left_anti")
+    rows = cut_lineage(
+        unlogged.select("object_key", "file_name", content_digest(F.col("body")).alias("file_digest"), "archived_at")
+    )
+    candidates = _not_in_ledger(rows.where("file_digest IS NOT NULL"), ledger).select(rows.columns)
+    added = first_come_accept(candidates, ("archived_at", "object_key")).select("object_key", F.lit("added").alias("_added"))
+    outcome = F.when(F.col("file_digest").isNull(), "unreadable").otherwise(F.coalesce("_added", F.lit("conflict")))
+    return rows.join(added, "object_key", "left").select(
+        "object_key", "file_name", "file_digest", outcome.alias("outcome"), "archived_at"
+    )
+
+
 def classify_runs(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Status of every attempt of a batch of runs, replayed run by run against the ledger.
 

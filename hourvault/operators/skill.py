@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourvault.operators.vintages import KEY, vintage_values
+from hourvault.operators.vintages import KEY, latest_series, vintage_values
 
 SETTLED_WITHIN = 1.0
 
@@ -20,19 +20,42 @@ def observed_values(observations: DataFrame) -> DataFrame:
     )
 
 
-def vintage_skill(wf: DataFrame, observations: DataFrame) -> DataFrame:
-    """Mean absolute difference between every vintage and the observation, by location and lead day."""
+def lead_day() -> Column:
+    """Whole days from a row's capture to its valid time."""
     seconds = F.unix_timestamp("valid_datetime_utc") - F.unix_timestamp("capture_datetime_utc")
+    return F.floor(seconds / 86400).cast("int").alias("lead_day")
+
+
+def forecast_errors(wf: DataFrame, observations: DataFrame) -> DataFrame:
+    """(location_name, lead_day, error) of every vintage with an observed value: forecast minus observed."""
     vintages = vintage_values(wf).where("valid_datetime_utc >= capture_datetime_utc AND temperature_2m_celsius IS NOT NULL")
     observed = observed_values(observations).where("observed IS NOT NULL")
-    return (
-        vintages.withColumn("lead_day", F.floor(seconds / 86400).cast("int"))
-        .join(observed, list(KEY))
-        .groupBy("location_name", "lead_day")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg(F.abs(F.col("temperature_2m_celsius") - F.col("observed"))).alias("mean_abs_error"),
-        )
+    error = (F.col("temperature_2m_celsius") - F.col("observed")).alias("error")
+    return vintages.select("*", lead_day()).join(observed, list(KEY)).select("location_name", "lead_day", error)
+
+
+def vintage_skill(wf: DataFrame, observations: DataFrame) -> DataFrame:
+    """Mean absolute difference between every vintage and the observation, by location and lead day."""
+    by_lead = forecast_errors(wf, observations).groupBy("location_name", "lead_day")
+    return by_lead.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs("error")).alias("mean_abs_error"))
+
+
+def corrected_forecast(wf: DataFrame, observations: DataFrame) -> DataFrame:
+    """The latest forecast less the mean error of the location's earlier forecasts of the same lead day.
+
+    Hours before their capture are left out. Where no earlier forecast can be compared with an
+    observation, ``n_pairs`` is 0 and the forecast stays as it is.
+    """
+    by_lead = forecast_errors(wf, observations).groupBy("location_name", "lead_day")
+    bias = by_lead.agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("error").alias("bias"))
+    latest = latest_series(wf).where("valid_datetime_utc >= capture_datetime_utc").select("*", lead_day())
+    return latest.join(bias, ["location_name", "lead_day"], "left").select(
+        *KEY,
+        "capture_datetime_utc",
+        "lead_day",
+        "temperature_2m_celsius",
+        F.coalesce("n_pairs", F.lit(0).cast("long")).alias("n_pairs"),
+        (F.col("temperature_2m_celsius") - F.coalesce("bias", F.lit(0.0))).alias("corrected_celsius"),
     )
 
 

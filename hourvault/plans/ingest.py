@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourvault.functions.documents import content_digest
+from hourvault.operators.curate import flatten_temperature
 from hourvault.operators.fetches import digested_attempts, documents_of
-from hourvault.operators.ledger import classify_runs, ledger_after, new_ledger_rows, with_object_keys
+from hourvault.operators.ledger import classify_runs, ledger_after, ledger_repair, new_ledger_rows, with_object_keys
 from hourvault.plans.load import curate_missing, loaded_rows_of
 from hourvault.schemas import LEDGER_SCHEMA
 from hourvault.session import configure, cut_lineage
@@ -85,6 +86,45 @@ def ingest_run(
     return classified.select(*RUN_COLUMNS)
 
 
+def report_hourly_runs(spark: SparkSession, fetches: DataFrame, initial_ledger: DataFrame, lake: str) -> DataFrame:
+    """Run every scheduled hour's ingestion on a lasting lake, in order, and report what each call added.
+
+    Calls share nothing but the lake. ``table_rows`` is what a query of ``weather_forecast`` sees
+    after the call. Columns: run_at, documents_added, rows_added, ledger_rows, table_rows.
+    """
+    configure(spark)
+    rows = []
+    # One row for each scheduled hour.
+    runs = [row.run_at for row in fetches.select(F.unix_micros("run_at").alias("run_at")).distinct().orderBy("run_at").collect()]
+    for micros in runs:
+        run_at = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+        new = ingest_run(spark, fetches, initial_ledger, lake, run_at).where("status = 'new'")
+        # Counted from the documents, because a stopped call may have stored part of their rows before.
+        docs = documents_of(fetches, new).join(new.select("fetch_id", "object_key"), "fetch_id")
+        documents = new.count()
+        added = flatten_temperature(docs.select("object_key", F.col("document").alias("body"))).count() if documents else 0
+        seen = lk.lake_sql(spark, lake, "SELECT count(*) FROM weather_forecast").first()[0]
+        rows.append((run_at, documents, added, lk.read_ledger(spark, lake).count(), seen))
+    return spark.createDataFrame(
+        rows, "run_at timestamp, documents_added long, rows_added long, ledger_rows long, table_rows long"
+    )
+
+
+def repair_ledger(spark: SparkSession, raw: DataFrame, lake: str) -> DataFrame:
+    """Log archived documents that a stopped run left out of the lake's ledger, as of their archiving.
+
+    Returns the outcome for each of them (see :func:`hourvault.operators.ledger.ledger_repair`). A
+    second run adds nothing.
+    """
+    configure(spark)
+    with writing(spark, lake):
+        lk.register_curated_table(spark, lake)
+        outcomes = cut_lineage(ledger_repair(raw, lk.read_ledger(spark, lake)))
+        logged = [F.col("archived_at").alias(column) for column in ("meta_created_at", "meta_updated_at")]
+        lk.append_ledger(outcomes.where("outcome = 'added'").select("file_name", "file_digest", *logged), lake)
+    return outcomes.drop("archived_at")
+
+
 def classify_all_runs(fetches: DataFrame, initial_ledger: DataFrame) -> DataFrame:
     """Every attempt of every run classified in run order, the ledger growing after each run."""
     return cut_lineage(with_object_keys(classify_runs(digested_attempts(fetches), initial_ledger)))

@@ -29,7 +29,7 @@ from hourvault.session import cut_lineage, write_parallelism
 from hourvault.schemas import CURATED_COLUMNS, CURATED_SCHEMA, LEDGER_SCHEMA, PARTITION_COLUMNS
 from hourvault.sources.files import path_exists, qualified
 from hourvault.sources.tables import with_location_default
-from hourvault.sources.writers import confirm_turn, writing
+from hourvault.sources.writers import confirm_turn, last_finished, writing
 
 CURATED_DIR = "forecast_curated"
 LEDGER_DIR = "ledger"
@@ -38,8 +38,8 @@ TABLE = "weather_forecast"
 # Where maintenance moved partitions to. Spark ignores folders that start with an underscore.
 MOVES_DIR = "_moved_partitions"
 MOVES_SCHEMA = "location_name string, valid_year int, valid_month int, valid_day int, directory string, moved_at timestamp"
-# Table properties: the table's folder, and the last writer whose partitions this catalog knows.
-ROOT, SEEN_WRITER = "hourvault.root", "hourvault.seen_writer"
+# Table property: the last writer whose partitions this catalog knows.
+SEEN_WRITER = "hourvault.seen_writer"
 
 RAW_PARTITIONS = ("location_name", "capture_year", "capture_month", "capture_day", "capture_hour", "capture_minute")
 _RAW_READ_SCHEMA = T.StructType(
@@ -100,18 +100,44 @@ def register_curated_table(spark: SparkSession, lake: str) -> None:
     last. The listing points every partition at its folder in the table's own directory; those that
     maintenance rewrote elsewhere are then pointed at their newest folder again.
     """
-    name, location = table_name(lake), curated_root(lake)
     with writing(spark, lake) as turn:
-        if not spark.catalog.tableExists(name):
-            _create_table(spark, name, location)
-        known = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if known[ROOT] != qualified(spark, location):
-            raise ValueError(f"{name} belongs to {known[ROOT]}, not to {location}")
-        seen = int(known[SEEN_WRITER])
-        if seen < turn.number - 1 or (seen < turn.number and turn.after_stop):
-            _recover_partitions(spark, lake)
-        if seen < turn.number:
-            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SEEN_WRITER}' = '{turn.number}')")
+        if _declare(spark, lake, turn.number - 1, turn.after_stop) < turn.number:
+            _set_seen_writer(spark, lake, turn.number)
+
+
+def _declare(spark: SparkSession, lake: str, written: int, after_stop: bool = False) -> int:
+    """Make partitions of writers up to ``written`` visible; the last writer the catalog knew before."""
+    name, location = table_name(lake), curated_root(lake)
+    if not spark.catalog.tableExists(name):
+        _create_table(spark, name, location)
+    current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    if current.rstrip("/") != qualified(spark, location):
+        raise ValueError(f"{name} belongs to {current}, not to {location}")
+    seen = int(spark.sql(f"SHOW TBLPROPERTIES {name} ('{SEEN_WRITER}')").first()["value"])
+    if seen < written or (seen == written and after_stop):
+        _recover_partitions(spark, lake)
+    return seen
+
+
+def _set_seen_writer(spark: SparkSession, lake: str, number: int) -> None:
+    spark.sql(f"ALTER TABLE {table_name(lake)} SET TBLPROPERTIES ('{SEEN_WRITER}' = '{number}')")
+
+
+def lake_sql(spark: SparkSession, lake: str, text: str) -> DataFrame:
+    """Run SQL on a lasting lake, whose curated table is ``weather_forecast`` there.
+
+    Also works in a session that has never seen the lake, and does not wait for its writers. The
+    empty location is NULL in SQL.
+    """
+    written = last_finished(spark, lake)
+    if _declare(spark, lake, written) < written:
+        _set_seen_writer(spark, lake, written)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(table_name(lake).split(".")[1])
+    try:
+        return spark.sql(text)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
 
 
 def _create_table(spark: SparkSession, name: str, location: str) -> None:
@@ -119,7 +145,7 @@ def _create_table(spark: SparkSession, name: str, location: str) -> None:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURATED_SCHEMA.fields)
     spark.sql(
         f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{location}' "
-        f"TBLPROPERTIES ('{ROOT}' = '{qualified(spark, location)}', '{SEEN_WRITER}' = '-1')"
+        f"TBLPROPERTIES ('{SEEN_WRITER}' = '-1')"
     )
 
 

@@ -111,3 +111,9 @@ def confirm_turn(spark: SparkSession, lake: str) -> None:
     turn = _turns(_held).get(f"{lake.rstrip('/')}/_writers")
     if turn and (latest := _latest(spark, turn.folder)[0]) != turn.number:
         raise LostTurn(f"writer {turn.number} of {lake} was taken for dead; writer {latest} has gone on")
+
+
+def last_finished(spark: SparkSession, lake: str) -> int:
+    """The number of the last writer whose turn is over; 0 if there was none."""
+    number, states = _latest(spark, f"{lake.rstrip('/')}/_writers")
+    return number if states & {"done", "stopped"} else max(0, number - 1)
