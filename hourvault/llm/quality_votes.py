@@ -9,6 +9,7 @@ combinations, of which there are at most 3 to the number of rules.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,8 @@ from hourvault.session import stored
 
 WINDOW_WORDS = 5
 SYMBOLS = b"#*$%&|<>"
+# Blanks everything but symbols.
+SYMBOLS_ALONE = bytes(byte if byte in SYMBOLS else 0x20 for byte in range(256))
 MEASURES = [
     "n_words",
     "word_chars",
@@ -32,9 +35,14 @@ MEASURES = [
     "n_capitals",
     "n_marks",
     "n_echoes",
+    "n_signs",
+    "n_symbol_runs",
+    "n_late_echoes",
+    "n_capital_words",
 ]
 # Measure, what it is a share of, up to which share the rule votes for the text, and from which
-# share against it; in between it abstains. A text without the whole gets no vote.
+# share against it; in between it abstains. A text without the whole gets no vote. The rules overlap:
+# a text that is bad in one way breaks several, a good one that is unusual in one way mostly one.
 SHARE_RULES = [
     ("n_symbols", "n_words", 0.05, 0.15),
     ("n_capitals", "n_letters", 0.15, 0.4),
@@ -42,13 +50,14 @@ SHARE_RULES = [
     ("n_dup_lines", "n_lines", 0.05, 0.4),
     ("n_repeat_words", "n_words", 0.05, 0.2),
     ("n_echoes", "n_words", 0.05, 0.2),
+    ("n_signs", "word_chars", 0.06, 0.1),
+    ("n_symbol_runs", "n_words", 0.05, 0.2),
+    ("n_late_echoes", "n_words", 0.05, 0.2),
+    ("n_capital_words", "n_words", 0.2, 0.6),
 ]
 # First guess of how often a rule's votes are right for bad and for good texts: a bad text usually
 # breaks few of the rules, a good one hardly any.
-START_RIGHT = (0.4, 0.999)
-# Each rule's limit is set so that hardly a good text breaks it. The estimates keep to that; else
-# kinds of bad texts that break one rule only could pass as good texts on which the rule errs.
-LEAST_RIGHT_FOR_GOOD = 0.999
+START_RIGHT = (0.4, 0.99)
 ROUNDS = 200
 
 
@@ -69,9 +78,11 @@ def _repeated_words(words: list[bytes]) -> int:
 
 
 @lru_cache(maxsize=1)
-def _letter_kinds() -> np.ndarray:
-    """2 for a capital letter, 1 for any other letter, else 0."""
-    return character_table(lambda char: char.isalpha() + char.isupper() * char.isalpha())
+def _character_kinds() -> np.ndarray:
+    """2 for a capital letter, 1 for any other letter, 3 for punctuation and symbols, else 0."""
+    return character_table(
+        lambda char: char.isalpha() + char.isupper() * char.isalpha() + 3 * (unicodedata.category(char)[0] in "PS")
+    )
 
 
 def _measure(text: bytes) -> tuple[int, ...]:
@@ -84,11 +95,12 @@ def _measure(text: bytes) -> tuple[int, ...]:
             repeated += line in seen
             seen.add(line)
     joined = b"".join(words)
-    kinds = np.bincount(_letter_kinds().take(code_points(joined.decode())), minlength=3)
+    kinds = np.bincount(_character_kinds().take(code_points(joined.decode())), minlength=4)
     return (
         len(words), int(kinds.sum()), sum(text.count(symbol) for symbol in SYMBOLS), lines, repeated,
-        _repeated_words(words), int(kinds[1:].sum()), int(kinds[2]), joined.count(b"!") + joined.count(b"?"),
-        sum(map(bytes.__eq__, words, words[1:])),
+        _repeated_words(words), int(kinds[1:3].sum()), int(kinds[2]), joined.count(b"!") + joined.count(b"?"),
+        sum(map(bytes.__eq__, words, words[1:])), int(kinds[3]), len(text.translate(SYMBOLS_ALONE).split()),
+        sum(map(bytes.__eq__, words, words[2:])), sum(map(bytes.isupper, words)),
     )
 
 
@@ -132,7 +144,6 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]
         # One imagined right and wrong vote for each rule keep every rate inside (0, 1).
         cast, hits = share @ (votes != 0), np.stack([share[0] @ (votes < 0), share[1] @ (votes > 0)])
         right = (hits + 1) / (cast + 2)
-        right[1] = np.maximum(right[1], LEAST_RIGHT_FOR_GOOD)
         good = (share[1].sum() + 1) / (counts.sum() + 2)
     return float(np.log(good / (1 - good))), weights
 
