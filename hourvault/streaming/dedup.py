@@ -1,100 +1,77 @@
 """Stream classification of fetched forecasts, with the ledger as state between runs.
 
-Fetch rows may arrive in any order. Each micro-batch is staged, then every run from
-the earliest run touched by the batch onwards is classified again against the ledger
-as it stood before that run: the initial ledger plus what earlier runs accepted. Runs
-before it are never repeated. Statuses and ledger additions are versioned by batch.
+Fetch rows may arrive in any order, also long after later runs. What becomes of a fetch depends only
+on fetches with its digest or document name, on those that share one with them, and so on. So each
+micro-batch classifies just the fetches linked to its own in this way, step by step, and leaves all
+others as they are. Attempts are kept with their digests, without payloads; statuses are versioned
+by batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hourvault.operators.fetches import digested_attempts
 from hourvault.operators.ledger import classify_runs, new_ledger_rows
-from hourvault.schemas import FETCH_SCHEMA, LEDGER_SCHEMA
+from hourvault.schemas import LEDGER_SCHEMA
 from hourvault.session import configure, cut_lineage
-from hourvault.sources.lake import path_exists
+from hourvault.sources.files import path_exists
 from hourvault.sources.tables import distinct_fetches
 from hourvault.streaming.common import append_versioned, newest_versions, run_available
 
-_STAGED_SCHEMA = T.StructType(list(FETCH_SCHEMA.fields) + [T.StructField("run_date", T.StringType())])
-
 STATUS_COLUMNS = ("fetch_id", "run_at", "location_name", "file_name", "file_digest", "status")
 
 
+def linked_attempts(attempts: DataFrame, late: DataFrame) -> DataFrame:
+    """The ``attempts`` linked to ``late`` ones by digest or name, directly or through others."""
+    reached = newest = late
+    while not newest.isEmpty():
+        ties = [attempts.join(newest.select(key).distinct(), key, "left_semi") for key in ("file_digest", "file_name")]
+        found = ties[0].unionByName(ties[1]).dropDuplicates(["fetch_id"])
+        newest = cut_lineage(found.join(reached.select("fetch_id"), "fetch_id", "left_anti").select(late.columns))
+        reached = reached.unionByName(newest)
+    return reached
+
+
 class RunClassifier:
-    """foreachBatch handler keeping staged fetches, statuses and ledger additions under ``root``."""
+    """foreachBatch handler keeping digested attempts and statuses under ``root``."""
 
     def __init__(self, initial_ledger: DataFrame, root: str):
         self.initial = initial_ledger.select(*[f.name for f in LEDGER_SCHEMA.fields])
         self.root = root.rstrip("/")
 
     @property
-    def staged_path(self) -> str:
-        return f"{self.root}/staged_fetches"
+    def attempts_path(self) -> str:
+        return f"{self.root}/attempts"
 
     @property
     def status_path(self) -> str:
         return f"{self.root}/status"
 
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger_additions"
-
     def statuses(self, spark: SparkSession) -> DataFrame:
         log = spark.read.parquet(self.status_path)
         return newest_versions(log, ["fetch_id"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """Stage the batch, then classify every run from its earliest run on."""
+        """Keep the batch's attempts, then classify them and those linked to them."""
         spark = batch.sparkSession
-        first = batch.agg(F.min("run_at").alias("t"), F.date_format(F.min("run_at"), "yyyy-MM-dd").alias("d")).first()
-        first_run, first_day = first["t"], first["d"]
-        if first_run is None:
+        late = cut_lineage(digested_attempts(batch))
+        if late.isEmpty():
             return
-        # Staged fetches are partitioned by run date, so a batch reads only the days it reclassifies.
-        (
-            batch.select(*[f.name for f in FETCH_SCHEMA.fields], F.date_format("run_at", "yyyy-MM-dd").alias("run_date"))
-            .write.mode("append")
-            .partitionBy("run_date")
-            .parquet(self.staged_path)
-        )
-        start = F.lit(first_run).cast("timestamp")
-        staged = distinct_fetches(
-            spark.read.schema(_STAGED_SCHEMA)
-            .parquet(self.staged_path)
-            .where(F.col("run_date") >= first_day)
-            .drop("run_date")
-        )
-        prior = self.initial
-        if path_exists(spark, self.status_path):
-            earlier = self.statuses(spark).where(F.col("run_at") < start)
-            prior = prior.unionByName(new_ledger_rows(earlier))
-        todo = staged.where(F.col("run_at") >= start)
-        classified = cut_lineage(classify_runs(digested_attempts(todo), prior))
-        append_versioned(
-            classified.select(*STATUS_COLUMNS, "requested_at"), self.status_path, batch_id
-        )
-        # Each run's accepted documents form their own segment of the ledger additions.
-        additions = classified.where(F.col("status") == "new").select(
-            "file_name",
-            "file_digest",
-            F.col("requested_at").alias("meta_created_at"),
-            F.col("requested_at").alias("meta_updated_at"),
-            F.date_format("run_at", "yyyyMMddHH").alias("run_hour"),
-            F.lit(batch_id).cast("long").alias("_batch"),
-        )
-        additions.write.mode("append").partitionBy("run_hour").parquet(self.ledger_path)
+        late.write.mode("append").parquet(self.attempts_path)
+        # A replayed batch, or a row delivered again, is there more than once.
+        attempts = distinct_fetches(spark.read.schema(late.schema).parquet(self.attempts_path))
+        usable = "http_status = 200 AND file_digest IS NOT NULL"
+        linked = linked_attempts(attempts.where(usable), late.where(usable))
+        todo = linked.unionByName(late.where(f"NOT coalesce({usable}, false)"))
+        classified = cut_lineage(classify_runs(todo, self.initial))
+        append_versioned(classified.select(*STATUS_COLUMNS, "requested_at"), self.status_path, batch_id)
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         """The ledger after the classified runs: initial rows plus every currently accepted document.
 
         Read from the newest status of each fetch, which stays right even when a late row
-        re-classifies a run so that it accepts nothing; the per-run segments under
-        ``ledger_additions`` are the appended record of each run.
+        means that another fetch is no longer accepted.
         """
         if not path_exists(spark, self.status_path):
             return self.initial

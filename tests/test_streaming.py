@@ -62,6 +62,22 @@ def test_stream_dedup_out_of_order_equals_batch(spark, sf001):
     assert differences(ledger.toPandas(), ledger_after(log, classified).toPandas()) == []
 
 
+def test_late_fetch_changes_linked_statuses_only(spark, sf001):
+    fetches = tables.forecast_fetches(spark, sf001)
+    log = tables.ingestion_log(spark, sf001)
+    base = tempfile.mkdtemp(prefix="dedup-")
+    landing, state = f"{base}/landing", f"{base}/state"
+    # The first document of one location arrives last, after a restart of the stream.
+    place, first_hours = F.col("location_name") == "Kelmarsh Harbour", F.col("run_at") < F.lit("2026-03-02 02:00:00").cast("timestamp")
+    for part in (fetches.where(~(place & first_hours)), fetches.where(place & first_hours)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        got = dedup.stream_dedup(spark, file_stream(spark, landing, FETCH_SCHEMA, 1), log, state, f"{base}/ckpt")
+    expected = classify_runs(digested_attempts(fetches), log).select(*got.columns)
+    assert differences(got.toPandas(), expected.toPandas()) == []
+    versions = spark.read.parquet(f"{state}/status").groupBy("_batch").count().orderBy("_batch").collect()
+    assert len(versions) == 2 and versions[1]["count"] < versions[0]["count"] / 4
+
+
 def test_streaming_latest_never_lets_older_vintage_win(spark, sf001):
     wf = tables.weather_forecast(spark, sf001)
     base = tempfile.mkdtemp(prefix="latest-")
