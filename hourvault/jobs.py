@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourvault.functions.naming import key_capture_time
-from hourvault.operators import archive, clusters, config, curate, fetches, grid, ledger, quality, series, skill, sketches, vintages
+from hourvault.operators import acquire, archive, clusters, config, curate, fetches, grid, ledger, quality, series, skill, sketches, vintages
 from hourvault.plans import ingest, load, maintenance
 from hourvault.schemas import CURATED_SCHEMA, FETCH_SCHEMA, RAW_OBJECT_SCHEMA, UNIT_LABELLED_NAMES
 from hourvault.session import configure, work_dir
@@ -83,6 +83,16 @@ def run_completeness(spark: SparkSession, d: str) -> DataFrame:
     return fetches.run_completeness(_fetches(spark, d), planned)
 
 
+def acquire_forecasts(spark: SparkSession, d: str) -> DataFrame:
+    """Ask for every planned forecast of every hourly run, the data set's fetch log standing in for the service."""
+    fetches, plan = _fetches(spark, d), request_plan(spark, d)
+    # One moment for each hourly run.
+    runs = [F.lit(row.run_at).cast("timestamp") for row in fetches.select(F.col("run_at").cast("string")).distinct().collect()]
+    requests = plan.withColumn("run_at", F.explode(F.array(*runs).cast("array<timestamp>")))
+    log = f"{work_dir(spark, 'acquire')}/fetch_log"
+    return acquire.acquired_documents(requests, acquire.acquire_forecasts(requests, acquire.answered_from(fetches), log))
+
+
 def fetch_failure_report(spark: SparkSession, d: str) -> DataFrame:
     return fetches.fetch_failure_report(_fetches(spark, d))
 

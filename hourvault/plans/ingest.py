@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourvault.functions.documents import content_digest
+from hourvault.operators.acquire import acquire_forecasts, sent_by
+from hourvault.operators.config import config_load, request_plan
 from hourvault.operators.curate import flatten_temperature
 from hourvault.operators.fetches import digested_attempts, documents_of
 from hourvault.operators.ledger import classify_runs, ledger_after, ledger_repair, new_ledger_rows, with_object_keys
@@ -199,21 +201,15 @@ def hourly_run(
 ) -> DataFrame:
     """A complete hourly run: validate config, plan and fetch requests, then ingest the replies.
 
-    The fetched attempts are appended to the lake's fetch log first and every later step
-    reads that copy, so no request is sent twice however often the plan is evaluated.
-    ``run_at`` is the scheduled hour as a UTC-aware datetime.
+    Replies are kept in the lake's fetch log, and every later step reads that copy. Called again for
+    the same hour, only locations without a good reply are asked again. ``run_at`` is the scheduled
+    hour as a UTC-aware datetime.
     """
-    from hourvault.operators.acquire import fetch_forecasts
-    from hourvault.operators.config import config_load, request_plan
-    from hourvault.schemas import FETCH_SCHEMA
-
     configure(spark)
     plan = request_plan(config_load(staged_config, run_at))
-    log_path = f"{lake.rstrip('/')}/fetch_log"
-    fetch_forecasts(plan, run_at, transport).write.mode("append").parquet(log_path)
-    fetched = spark.read.schema(FETCH_SCHEMA).parquet(log_path).where(
-        F.col("run_at") == F.lit(run_at).cast("timestamp")
-    )
+    requests = plan.withColumn("run_at", F.lit(run_at).cast("timestamp"))
     if initial_ledger is None:
         initial_ledger = spark.createDataFrame([], LEDGER_SCHEMA)
-    return ingest_run(spark, fetched, initial_ledger, lake, run_at)
+    with writing(spark, lake):
+        fetched = acquire_forecasts(requests, sent_by(transport), f"{lake.rstrip('/')}/fetch_log")
+        return ingest_run(spark, fetched, initial_ledger, lake, run_at)

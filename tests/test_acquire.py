@@ -3,7 +3,11 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
+from hourvault import jobs
 from hourvault.__main__ import main
+from hourvault.functions.documents import canonical_document, digest_text
 from hourvault.operators import acquire
 from hourvault.plans import ingest
 from hourvault.schemas import CONFIG_SCHEMA
@@ -58,3 +62,47 @@ def test_hourly_runs_from_the_command_line_share_a_lake(spark, tmp_path, monkeyp
     assert spark.read.parquet(f"{tmp_path}/lake/fetch_log").count() == 2
     assert lk.read_ledger(spark, f"{tmp_path}/lake").count() == 1
     assert lk.curated_table(spark, f"{tmp_path}/lake").count() == 2
+
+
+def test_only_locations_without_a_good_reply_are_asked_again(spark):
+    plan = spark.createDataFrame([("Ely", 1.0), ("Bly", 2.0), ("Nuuk", 3.0)], "location_name string, latitude double")
+    requests = plan.selectExpr("*", "timestamp'2026-03-02 00:00:00' AS run_at")
+    log, asked = f"{tempfile.mkdtemp(prefix='log-')}/fetch_log", []
+
+    def send(due):
+        """Ely answers at once, Bly to its second request; the job dies before that."""
+        asked.append(sorted((row.location_name, row.attempt) for row in due.collect()))
+        if len(asked) == 2:
+            raise KeyboardInterrupt
+        good = "location_name = 'Ely' OR (location_name = 'Bly' AND attempt = 2)"
+        return due.selectExpr(
+            "xxhash64(location_name, attempt) fetch_id", "run_at", "location_name", "attempt", "run_at requested_at",
+            f"if({good}, 200, 503) http_status", "string(NULL) error", "'{}' payload",
+        )
+
+    with pytest.raises(KeyboardInterrupt):
+        acquire.acquire_forecasts(requests, send, log, retry_delay=0)
+    for _ in range(2):
+        assert acquire.acquire_forecasts(requests, send, log, retry_delay=0).count() == 5
+    second = [("Bly", 2), ("Nuuk", 2)]
+    assert asked == [[("Bly", 1), ("Ely", 1), ("Nuuk", 1)], second, second]
+
+
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+def test_acquired_forecasts_match_plain_version(spark, data_root, data_set):
+    folder = f"{data_root}/{data_set}"
+    planned = [row.location_name for row in jobs.request_plan(spark, folder).collect()]
+    fetches, expected = spark.read.parquet(f"{folder}/forecast_fetches.parquet").collect(), {}
+    for run_at in {row.run_at for row in fetches}:
+        for name in planned:
+            for n in (1, 2):
+                replies = [row for row in fetches if (row.run_at, row.location_name, row.attempt) == (run_at, name, n)]
+                reply = min(replies, key=lambda row: (row.requested_at, row.fetch_id), default=None)
+                document = canonical_document(reply.payload) if reply and reply.http_status == 200 else None
+                expected[run_at, name] = (n, None, None, None)
+                if document:
+                    file_name = f"openmeteo-16day-hourly-forecast_{name}_{reply.requested_at:%Y%m%d%H%M}.json"
+                    expected[run_at, name] = (n, reply.fetch_id, file_name, digest_text(document))
+                    break
+    found = jobs.acquire_forecasts(spark, folder).collect()
+    assert {(row.run_at, row.location_name): tuple(row)[2:] for row in found} == expected and len(found) == len(expected)
