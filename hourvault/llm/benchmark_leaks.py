@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourvault.llm.texts import plain_words, utf8
+from hourvault.llm.texts import plain_words, utf8, whole_row
 from hourvault.session import stored
 
 WINDOW_WORDS = 10
@@ -137,7 +137,7 @@ def mark_leaks(
     Repeated rows stay, and no column of ``docs`` can clash.
     """
     spark = docs.sparkSession
-    marked = docs.select(F.struct(*docs.columns).alias("doc"), F.lit(None).cast(FOUND).alias("found"))
+    marked = docs.select(whole_row(docs).alias("doc"), F.lit(None).cast(FOUND).alias("found"))
     for n, items in enumerate(_slices(benchmark, item_id, item_text)):
         if n:
             marked = stored(marked, "leaks")

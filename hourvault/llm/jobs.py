@@ -162,10 +162,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places of secrets in every document, scanned with a new ledger."""
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Places of secrets in every document.
+
+    Only texts that ``ledger`` lacks are scanned; it is a folder that lasts between runs. Without
+    one, the run starts a new ledger.
+    """
     docs = open_table(spark, data_dir, "documents")
-    found = secret_ledger.scan_secrets(docs, work_dir(spark, "secret-ledger"))
+    found = secret_ledger.scan_secrets(docs, ledger or work_dir(spark, "secret-ledger"))
 
     def of(kind):
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")

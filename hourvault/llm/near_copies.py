@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hourvault.llm.components import connected_components
-from hourvault.llm.texts import utf8
+from hourvault.llm.texts import utf8, whole_row
 from hourvault.session import stored
 
 HASH_SEED = 42
@@ -145,7 +145,7 @@ def keep_one_of_each(
     )
     kept = first.select(F.coalesce("kept.doc_id", F.lit(0)).alias("row_id"), F.col("kept.text_key").alias("text_key"))
     rows = docs.select(
-        F.struct(*docs.columns).alias("doc"),
+        whole_row(docs).alias("doc"),
         F.coalesce(id_col, F.lit(0)).alias("row_id"),
         _text_key(id_col, text_col).alias("text_key"),
     )

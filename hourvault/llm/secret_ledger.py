@@ -7,6 +7,7 @@ rules, appends their findings and joins the ledger back to all rows that hold su
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -14,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourvault.sources.lake import path_exists
+from hourvault.llm.texts import whole_row
+from hourvault.sources.files import path_exists
 
-# Changes whenever a rule below changes, so that known texts are scanned again.
-RULES_VERSION = 1
 # Kind, pattern, the group whose length counts, and its least length. Matches of a kind are the
 # leftmost ones that do not overlap; those that are too short are dropped.
 RULES = [
@@ -28,8 +28,10 @@ RULES = [
     ("web_token", r"\beyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
     ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 0, 40),
 ]
+# Changes whenever a rule does, so that known texts are scanned again.
+RULES_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]
 SPANS = "array<struct<kind: string, start: long, end: long>>"
-LEDGER_SCHEMA = f"blob string, rules_version int, spans {SPANS}"
+LEDGER_SCHEMA = f"blob string, rules_version string, spans {SPANS}"
 
 _COMPILED = [(kind, re.compile(pattern, re.ASCII), group, least) for kind, pattern, group, least in RULES]
 
@@ -122,7 +124,7 @@ def mask_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col:
             rows.append("".join([*parts, text[done:]]) if parts else text)
         return pa.array(rows, texts.type)
 
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), blob_id(text_col).alias("blob"))
+    rows = docs.select(whole_row(docs).alias("doc"), blob_id(text_col).alias("blob"))
     text = masked(F.col("doc")[text_col], F.col("spans"))
     return rows.join(leaky, "blob", "left").select(
         *(text.alias(name) if name == text_col else F.col("doc")[name].alias(name) for name in docs.columns)

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourvault.session import configure
 from hourvault.sources.tables import read_table
@@ -28,6 +29,11 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one struct, whatever their names hold."""
+    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns))
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow string column as UTF-8 bytes; null counts as empty."""
     return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]

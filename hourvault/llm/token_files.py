@@ -59,12 +59,20 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     return np.packbits(whole, axis=1, bitorder="little").view("<u4").reshape(-1)
 
 
+# Schemes that Hadoop and Arrow name differently.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The store and path of a folder; Hadoop writes local ones as 'file:/...'."""
+    """The store and path of a folder; Hadoop writes local ones as 'file:/...'.
+
+    Workers open other stores themselves, with the credentials of their environment.
+    """
     local = path.removeprefix("file://").removeprefix("file:")
     if local != path or path.startswith("/"):
         return fs.LocalFileSystem(), local
-    return fs.FileSystem.from_uri(path)
+    scheme, _, rest = path.partition("://")
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{rest}")
 
 
 class TokenFileWriter:
