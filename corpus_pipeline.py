@@ -2,7 +2,9 @@
 
 Every stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is written to the
 shared folder before the next stage reads it. All stages but the last return the columns of
-``documents``.
+``documents``; further columns of any name stay as they are. Null and texts without a letter end at
+the first stage, so an empty table stays empty throughout. Of rows repeated with equal id and text
+one stays.
 """
 
 from __future__ import annotations
