@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from hourvault.llm.components import connected_components
 from hourvault.llm.texts import utf8, whole_row
-from hourvault.session import stored
+from hourvault.session import stored, write_parallelism
 
 HASH_SEED = 42
 MAX_BITS = 2
@@ -75,7 +75,8 @@ def similar_fingerprints(fingerprints: DataFrame) -> DataFrame:
 
     Two such fingerprints are linked directly or over fingerprints similar to both.
     """
-    variants = _variants(fingerprints)
+    # Each row becomes 64, so even a small table is spread over all tasks first.
+    variants = _variants(fingerprints.repartition(write_parallelism(fingerprints.sparkSession), "fp"))
     met = stored(
         variants.groupBy("variant")
         .agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"))
