@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from hourvault.functions.naming import key_capture_time
 from hourvault.operators import acquire, archive, clusters, config, curate, fetches, grid, ledger, quality, series, skill, sketches, vintages
 from hourvault.plans import ingest, load, maintenance
-from hourvault.schemas import CURATED_SCHEMA, FETCH_SCHEMA, RAW_OBJECT_SCHEMA, UNIT_LABELLED_NAMES
+from hourvault.schemas import CURATED_SCHEMA, FETCH_SCHEMA, OBSERVATION_SCHEMA, RAW_OBJECT_SCHEMA, UNIT_LABELLED_NAMES
 from hourvault.session import configure, work_dir
 from hourvault.sources import lake as lk
 from hourvault.sources import tables
-from hourvault.streaming import arrivals, dedup, incremental, latest
+from hourvault.streaming import arrivals, dedup, incremental, latest, verification
 from hourvault.streaming.common import file_stream
 
 
@@ -352,6 +352,13 @@ def streaming_arrival_counts(spark: SparkSession, d: str) -> DataFrame:
     return arrivals.streaming_arrival_counts(spark, source, root, f"{root}/_checkpoint")
 
 
+def streaming_verification(spark: SparkSession, d: str) -> DataFrame:
+    """Station reports read as a stream and paired with every forecast of their hour."""
+    forecasts, root = _wf(spark, d), work_dir(spark, "stream-verification")
+    source = file_stream(spark, tables.table_path(d, "observations"), OBSERVATION_SCHEMA)
+    return verification.streaming_verification(spark, source, forecasts, root, f"{root}/_checkpoint")
+
+
 # ------------------------------------------------------------------ curated analytics
 
 
@@ -387,6 +394,10 @@ def corrected_forecast(spark: SparkSession, d: str) -> DataFrame:
     return skill.corrected_forecast(_wf(spark, d), tables.observations(spark, d))
 
 
+def frost_risk(spark: SparkSession, d: str) -> DataFrame:
+    return skill.frost_risk(_wf(spark, d), tables.observations(spark, d))
+
+
 def forecast_convergence(spark: SparkSession, d: str) -> DataFrame:
     return skill.forecast_convergence(_wf(spark, d))
 

@@ -59,6 +59,40 @@ def corrected_forecast(wf: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+def _millionths(column: str) -> Column:
+    return F.round(F.col(column) * 1_000_000).cast("long")
+
+
+def frost_risk(wf: DataFrame, observations: DataFrame) -> DataFrame:
+    """How likely frost is at each hour of the latest forecast, by its location's earlier errors of the same lead day.
+
+    ``frost_probability`` is the share of earlier errors that, taken off the forecast, leave less than
+    0 °C; NULL without any. Temperatures are compared in millionths of a degree. Hours before their
+    capture and hours without a temperature are left out.
+
+    Frost needs an error above the forecast, so errors and forecasts of a lead day are sorted together
+    and errors are summed up from the greatest down. Equal errors are counted before they are
+    shuffled, which leaves few rows for each lead day however many forecasts were checked.
+    """
+    lead = ["location_name", "lead_day"]
+    errors = forecast_errors(wf, observations).select(*lead, _millionths("error").alias("_at"))
+    counted = errors.groupBy(*lead, "_at").agg(F.count(F.lit(1)).alias("_pairs"))
+    latest = latest_series(wf).where("valid_datetime_utc >= capture_datetime_utc AND temperature_2m_celsius IS NOT NULL")
+    hours = latest.select("*", lead_day(), _millionths("temperature_2m_celsius").alias("_at"))
+    greater = Window.partitionBy(*lead).orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
+    n_pairs = F.coalesce(F.sum("_pairs").over(Window.partitionBy(*lead)), F.lit(0))
+    frost = F.coalesce(F.sum("_pairs").over(greater), F.lit(0))
+    judged = hours.unionByName(counted, allowMissingColumns=True).withColumns({"n_pairs": n_pairs, "_frost": frost})
+    return judged.where("valid_datetime_utc IS NOT NULL").select(
+        *KEY,
+        "capture_datetime_utc",
+        "lead_day",
+        "temperature_2m_celsius",
+        "n_pairs",
+        F.when(F.col("n_pairs") > 0, F.col("_frost") / F.col("n_pairs")).alias("frost_probability"),
+    )
+
+
 def forecast_convergence(wf: DataFrame, within: float = SETTLED_WITHIN) -> DataFrame:
     """From which capture on every vintage stayed within ``within`` °C of the final forecast.
 

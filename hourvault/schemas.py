@@ -86,6 +86,15 @@ FETCH_SCHEMA = T.StructType(
     ]
 )
 
+OBSERVATION_SCHEMA = T.StructType(
+    [
+        T.StructField("location_name", T.StringType()),
+        T.StructField("observed_at", T.TimestampType()),
+        T.StructField("temperature_2m_celsius", T.DoubleType()),
+        T.StructField("reported_at", T.TimestampType()),
+    ]
+)
+
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),

@@ -6,15 +6,16 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hourvault.operators import vintages
+from hourvault.operators import skill, vintages
 from hourvault.operators.curate import flatten_temperature
 from hourvault.operators.fetches import digested_attempts
 from hourvault.operators.ledger import classify_runs, ledger_after
-from hourvault.compare import differences
-from hourvault.schemas import CURATED_COLUMNS, CURATED_SCHEMA, FETCH_SCHEMA, RAW_OBJECT_SCHEMA
+from hourvault.compare import differences, duckdb_rows
+from hourvault.reference_sql import reference_sql
+from hourvault.schemas import CURATED_COLUMNS, CURATED_SCHEMA, FETCH_SCHEMA, OBSERVATION_SCHEMA, RAW_OBJECT_SCHEMA
 from hourvault.sources import lake as lk
 from hourvault.sources import tables
-from hourvault.streaming import dedup, incremental, latest
+from hourvault.streaming import dedup, incremental, latest, verification
 from hourvault.streaming.common import file_stream
 
 
@@ -91,3 +92,25 @@ def test_streaming_latest_never_lets_older_vintage_win(spark, sf001):
 
 def test_curated_columns_order():
     assert list(CURATED_COLUMNS)[-4:] == ["location_name", "valid_year", "valid_month", "valid_day"]
+
+
+def test_verified_forecasts_follow_reports_in_any_order(spark, odd):
+    reports, forecasts = tables.observations(spark, odd), tables.weather_forecast(spark, odd)
+    base = tempfile.mkdtemp(prefix="verify-")
+    landing = f"{base}/landing"
+
+    def run():
+        source = file_stream(spark, landing, OBSERVATION_SCHEMA, 1)
+        return verification.streaming_verification(spark, source, forecasts, f"{base}/state", f"{base}/ckpt")
+
+    # Newer reports arrive before older ones, also across a restart.
+    for half in reports.randomSplit([0.5, 0.5], seed=3):
+        _land(half, landing, 2, F.desc("reported_at"))
+        got = run()
+    expected = duckdb_rows(odd, reference_sql()["streaming_verification"])
+    assert len(expected) and differences(got.toPandas(), expected) == []
+    verification.PairLog(forecasts, f"{base}/state")(reports.limit(50), 0)  # a batch written twice
+    assert differences(run().toPandas(), expected) == []
+    skills = got.selectExpr("location_name", "int(floor((unix_timestamp(valid_datetime_utc) - unix_timestamp(capture_datetime_utc)) / 86400)) AS lead_day", "abs(error_celsius) AS e")
+    by_lead = skills.groupBy("location_name", "lead_day").agg(F.count("e").alias("n"), F.avg("e").alias("mean_abs_error"))
+    assert differences(by_lead.toPandas(), skill.vintage_skill(forecasts, reports).toPandas()) == []
