@@ -300,6 +300,11 @@ def refresh_replaced_documents(spark: SparkSession, d: str) -> DataFrame:
     return maintenance.refresh_replaced_documents(spark, _raw(spark, d), _curated_copy(spark, d, "refresh"))
 
 
+def widen_curated_table(spark: SparkSession, d: str) -> DataFrame:
+    """Give the curated table all hourly variables, filled from the archive."""
+    return maintenance.widen_curated_table(spark, _raw(spark, d), _curated_copy(spark, d, "widen"))
+
+
 def curated_dedup(spark: SparkSession, d: str) -> DataFrame:
     return maintenance.curated_dedup(spark, _curated_copy(spark, d, "dedup"))
 

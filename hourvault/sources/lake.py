@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 
 from hourvault.functions.naming import RAW_ROOT, capture_file_name, raw_object_key
 from hourvault.session import cut_lineage, write_parallelism
-from hourvault.schemas import CURATED_COLUMNS, CURATED_SCHEMA, LEDGER_SCHEMA, PARTITION_COLUMNS
-from hourvault.sources.files import path_exists, qualified
+from hourvault.schemas import ALL_VARIABLE_SCHEMA, CURATED_COLUMNS, CURATED_SCHEMA, LEDGER_SCHEMA, PARTITION_COLUMNS
+from hourvault.sources.files import create_file, path_exists, qualified
 from hourvault.sources.tables import with_location_default
 from hourvault.sources.writers import confirm_turn, last_finished, writing
 
@@ -38,6 +38,8 @@ TABLE = "weather_forecast"
 # Where maintenance moved partitions to. Spark ignores folders that start with an underscore.
 MOVES_DIR = "_moved_partitions"
 MOVES_SCHEMA = "location_name string, valid_year int, valid_month int, valid_day int, directory string, moved_at timestamp"
+# A file in the table's folder that says the table holds all hourly variables.
+ALL_VARIABLES_MARK = "_all_variables"
 # Table property: the last writer whose partitions this catalog knows.
 SEEN_WRITER = "hourvault.seen_writer"
 
@@ -110,6 +112,8 @@ def _declare(spark: SparkSession, lake: str, written: int, after_stop: bool = Fa
     name, location = table_name(lake), curated_root(lake)
     if not spark.catalog.tableExists(name):
         _create_table(spark, name, location)
+    if path_exists(spark, f"{location}/{ALL_VARIABLES_MARK}"):
+        _add_columns(spark, name)
     current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
     if current.rstrip("/") != qualified(spark, location):
         raise ValueError(f"{name} belongs to {current}, not to {location}")
@@ -149,6 +153,32 @@ def _create_table(spark: SparkSession, name: str, location: str) -> None:
     )
 
 
+def _add_columns(spark: SparkSession, name: str) -> None:
+    present = spark.table(name).columns
+    if lacking := [f"`{f.name}` {f.dataType.simpleString()}" for f in ALL_VARIABLE_SCHEMA.fields if f.name not in present]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(lacking)})")
+
+
+def add_variable_columns(spark: SparkSession, lake: str) -> None:
+    """Give the table columns for all hourly variables, NULL in rows stored before; also in other catalogs.
+
+    Every catalog adds them when it next declares the table.
+    """
+    create_file(spark, f"{curated_root(lake)}/{ALL_VARIABLES_MARK}")
+    register_curated_table(spark, lake)
+
+
+def stored_schema(spark: SparkSession, lake: str) -> T.StructType:
+    """The table's schema: temperature only, or all hourly variables once the table was widened."""
+    wide = len(spark.table(table_name(lake)).columns) > len(CURATED_COLUMNS)
+    return ALL_VARIABLE_SCHEMA if wide else CURATED_SCHEMA
+
+
+def with_columns_of(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``rows`` with exactly ``columns``; variables that they lack are NULL."""
+    return rows.select(*(F.col(c) if c in rows.columns else F.lit(None).cast("double").alias(c) for c in columns))
+
+
 def _recover_partitions(spark: SparkSession, lake: str) -> None:
     name, location = table_name(lake), curated_root(lake)
     if path_exists(spark, location):
@@ -187,10 +217,15 @@ def partition_literal(value) -> str:
 
 
 def curated_table(spark: SparkSession, lake: str) -> DataFrame:
-    """The lake's registered curated table, with the empty location restored."""
+    """The temperatures of the lake's registered curated table, with the empty location restored."""
     return with_location_default(spark.table(table_name(lake))).select(*CURATED_COLUMNS)
 
 
+def all_variables_table(spark: SparkSession, lake: str) -> DataFrame:
+    """The lake's widened curated table with all its variables, with the empty location restored."""
+    return with_location_default(spark.table(table_name(lake))).select(*ALL_VARIABLE_SCHEMA.names)
+
+
 # ---------------------------------------------------------------- raw zone
 
 

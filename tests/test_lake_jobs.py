@@ -98,6 +98,36 @@ def test_replaced_documents_take_the_place_of_their_rows(spark, lake):
     assert files.names_in(spark, lk.curated_root(lake)) == folders and temperatures(spark, lake) == expected
 
 
+def test_widened_table_keeps_its_variables(spark, lake):
+    def key(name):
+        return f"forecast_raw/location_name=Ely/{FOLDERS}/{name}.json"
+
+    def humid(*values):
+        return body(*values).replace('"time"', f'"relative_humidity_2m":[{",".join("50" for _ in values)}],"time"')
+
+    def rows():
+        columns = ("raw_object_key", "temperature_2m_celsius", "relative_humidity_2m_percentage")
+        return sorted((tuple(row) for row in lk.all_variables_table(spark, lake).select(*columns).collect()), key=str)
+
+    load.load_forecasts(spark, objects(spark, (key("a"), body(1, 2)), (key("gone"), body(3))), lake)
+    archive = objects(spark, (key("a"), humid(1, 2)), (key("b"), humid(4)), ("manual/c.json", humid(5)))
+    maintenance.widen_curated_table(spark, archive, lake)
+    expected = [("a.json", 1.0, 50.0), ("a.json", 2.0, 50.0), ("b.json", 4.0, 50.0), ("gone.json", 3.0, None)]
+    assert rows() == expected
+    folders = files.names_in(spark, lk.curated_root(lake))
+    maintenance.widen_curated_table(spark, archive, lake)
+    assert files.names_in(spark, lk.curated_root(lake)) == folders and rows() == expected
+    # Later loads know the added documents, and maintenance keeps all variables, also in a new catalog.
+    spark.sql(f"DROP TABLE {lk.table_name(lake)}")
+    load.load_new_objects(spark, archive, lake)
+    expected.insert(3, ("c.json", 5.0, None))
+    assert rows() == expected
+    load.append_rows(spark, lk.curated_table(spark, lake).where("raw_object_key = 'gone.json'"), lake)
+    maintenance.compact_partitions(spark, lake)
+    maintenance.curated_dedup(spark, lake)
+    assert rows() == expected
+
+
 def test_partition_left_without_rows_is_empty(spark, lake):
     key = f"forecast_raw/location_name=Ely/{FOLDERS}/a.json"
     load.load_forecasts(spark, objects(spark, (key, body(1))), lake)
