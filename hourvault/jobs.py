@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hourvault.functions.naming import key_capture_time
 from hourvault.operators import acquire, archive, clusters, config, curate, fetches, grid, ledger, quality, series, skill, sketches, vintages
-from hourvault.plans import ingest, load, maintenance
+from hourvault.plans import ingest, load, maintenance, schedule
 from hourvault.schemas import CURATED_SCHEMA, FETCH_SCHEMA, OBSERVATION_SCHEMA, RAW_OBJECT_SCHEMA, UNIT_LABELLED_NAMES
 from hourvault.session import configure, work_dir
 from hourvault.sources import lake as lk
@@ -162,6 +162,11 @@ def hourly_lake_runs(spark: SparkSession, d: str) -> DataFrame:
     return ingest.report_hourly_runs(spark, _fetches(spark, d), _ledger(spark, d), work_dir(spark, "hourly-runs"))
 
 
+def concurrent_lake_jobs(spark: SparkSession, d: str) -> DataFrame:
+    """Ingest hour after hour by two calls at once while maintenance rewrites the table."""
+    return schedule.run_beside_maintenance(spark, _fetches(spark, d), _ledger(spark, d), work_dir(spark, "concurrent-jobs"))
+
+
 def ledger_repair(spark: SparkSession, d: str) -> DataFrame:
     """Log the archived documents that the ledger lacks, and say what became of each."""
     lake, raw = work_dir(spark, "ledger-repair"), _raw(spark, d)

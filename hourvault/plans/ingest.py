@@ -88,6 +88,12 @@ def ingest_run(
     return classified.select(*RUN_COLUMNS)
 
 
+def scheduled_hours(fetches: DataFrame) -> list[dt.datetime]:
+    """The hours for which a run was scheduled, in order."""
+    hours = fetches.select(F.unix_micros("run_at").alias("micros")).distinct().orderBy("micros").collect()
+    return [dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=hour.micros) for hour in hours]
+
+
 def report_hourly_runs(spark: SparkSession, fetches: DataFrame, initial_ledger: DataFrame, lake: str) -> DataFrame:
     """Run every scheduled hour's ingestion on a lasting lake, in order, and report what each call added.
 
@@ -96,10 +102,7 @@ def report_hourly_runs(spark: SparkSession, fetches: DataFrame, initial_ledger:
     """
     configure(spark)
     rows = []
-    # One row for each scheduled hour.
-    runs = [row.run_at for row in fetches.select(F.unix_micros("run_at").alias("run_at")).distinct().orderBy("run_at").collect()]
-    for micros in runs:
-        run_at = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    for run_at in scheduled_hours(fetches):
         new = ingest_run(spark, fetches, initial_ledger, lake, run_at).where("status = 'new'")
         # Counted from the documents, because a stopped call may have stored part of their rows before.
         docs = documents_of(fetches, new).join(new.select("fetch_id", "object_key"), "fetch_id")

@@ -6,8 +6,10 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
-from hourvault.plans import ingest
+from hourvault.compare import differences
+from hourvault.plans import ingest, schedule
 from hourvault.sources import files, tables, writers
 from hourvault.sources import lake as lk
 
@@ -71,3 +73,24 @@ def test_overlapping_hourly_runs_add_each_document_once(spark, sf001, lake):
     assert lk.read_ledger(spark, lake).count() == log.count() + max(added)
     table = lk.curated_table(spark, lake)
     assert table.count() == table.distinct().count() == 384 * table.select("raw_object_key").distinct().count()
+
+
+def test_hourly_runs_beside_maintenance_lose_and_double_nothing(spark, data_root, lake, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    due = F.col("run_at") < F.lit("2026-03-02 04:00:00").cast("timestamp")
+    fetches, log = tables.forecast_fetches(spark, folder).where(due), tables.ingestion_log(spark, folder)
+    run, calls = ingest.ingest_run, []
+
+    def one_dies(*arguments):
+        calls.append(arguments)
+        if len(calls) % 3 == 1:
+            raise RuntimeError("made up for the test")
+        return run(*arguments)
+
+    monkeypatch.setattr(schedule, "ingest_run", one_dies)
+    rows = schedule.run_beside_maintenance(spark, fetches, log, lake)
+    expected = ingest.replay_ingest_backfill(spark, fetches, log, tempfile.mkdtemp(prefix="lake-")).distinct()
+    assert expected.count() > 0 and differences(rows.toPandas(), expected.toPandas()) == []
+    documents = lk.read_raw_zone(spark, lake).count()
+    assert documents == expected.select("raw_object_key").distinct().count()
+    assert lk.read_ledger(spark, lake).count() == log.count() + documents
