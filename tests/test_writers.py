@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourvault.compare import differences
-from hourvault.plans import ingest, schedule
+from hourvault.plans import ingest, load, maintenance, schedule
+from hourvault.session import configure
 from hourvault.sources import files, tables, writers
 from hourvault.sources import lake as lk
 
@@ -94,3 +95,42 @@ def test_hourly_runs_beside_maintenance_lose_and_double_nothing(spark, data_root
     documents = lk.read_raw_zone(spark, lake).count()
     assert documents == expected.select("raw_object_key").distinct().count()
     assert lk.read_ledger(spark, lake).count() == log.count() + documents
+
+
+def made_up_rows(spark, document):
+    """Rows of one made-up document: 40 days of two locations, one of them with a quote in its name."""
+    day = F.timestamp_seconds(F.lit(1_767_225_600) + F.col("id") * 86_400)
+    days = spark.range(40).withColumn("location_name", F.explode(F.array(F.lit("North's End"), F.lit("South+East"))))
+    return days.select(
+        F.lit(document).alias("raw_object_key"), F.lit(None).cast("timestamp").alias("capture_datetime_utc"),
+        day.alias("valid_datetime_utc"), F.lit(0).alias("valid_hour"), F.col("id").cast("double").alias("temperature_2m_celsius"),
+        "location_name", F.year(day).alias("valid_year"), F.month(day).alias("valid_month"), F.day(day).alias("valid_day"),
+    )
+
+
+def test_compaction_moves_many_partitions_by_one_statement(spark, lake, monkeypatch):
+    configure(spark)
+    for document in ("a.json", "b.json"):
+        load.append_rows(spark, made_up_rows(spark, document), lake)
+    before, statements, run = lk.curated_table(spark, lake).toPandas(), [], type(spark).sql
+
+    def noted(session, text, *arguments, **named):
+        statements.append(text)
+        return run(session, text, *arguments, **named)
+
+    monkeypatch.setattr(type(spark), "sql", noted)
+    table = maintenance.compact_partitions(spark, lake)
+    assert differences(table.toPandas(), before) == []
+    assert {row.files for row in maintenance.files_per_partition(spark, lake).collect()} == {1}
+    assert sum(" PARTITION " in text for text in statements) < 80
+
+
+def test_partitions_move_where_adding_them_keeps_their_old_folder(spark, lake, monkeypatch):
+    configure(spark)
+    for document in ("a.json", "b.json"):
+        load.append_rows(spark, made_up_rows(spark, document).where("day(valid_datetime_utc) = 1"), lake)
+    run = type(spark).sql
+    # As in catalogs that leave partitions they know as they are.
+    monkeypatch.setattr(type(spark), "sql", lambda session, text: None if " ADD IF NOT EXISTS " in text else run(session, text))
+    assert maintenance.compact_partitions(spark, lake).count() == 8
+    assert {row.files for row in maintenance.files_per_partition(spark, lake).collect()} == {1}
