@@ -108,6 +108,14 @@ def made_up_rows(spark, document):
     )
 
 
+def test_a_months_folders_are_written_by_one_task(spark, lake):
+    configure(spark)
+    load.append_rows(spark, made_up_rows(spark, "a.json"), lake)
+    task = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1)
+    tasks = spark.table(lk.table_name(lake)).groupBy("location_name", "valid_month").agg(F.count_distinct(task).alias("n"))
+    assert [row.n for row in tasks.collect()] == [1] * 4
+
+
 def test_compaction_moves_many_partitions_by_one_statement(spark, lake, monkeypatch):
     configure(spark)
     for document in ("a.json", "b.json"):
