@@ -5,6 +5,7 @@ import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,16 @@ def test_hourly_runs_beside_maintenance_lose_and_double_nothing(spark, data_root
     assert lk.read_ledger(spark, lake).count() == log.count() + documents
 
 
+def test_documents_reach_python_in_small_batches(spark):
+    @F.pandas_udf("long")
+    def rows_in_batch(ids: pd.Series) -> pd.Series:
+        return pd.Series([len(ids)] * len(ids))
+
+    configure(spark)
+    largest = spark.range(0, 3000, 1, 1).select(rows_in_batch("id").alias("rows")).agg(F.max("rows")).first()[0]
+    assert largest <= 256
+
+
 def made_up_rows(spark, document):
     """Rows of one made-up document: 40 days of two locations, one of them with a quote in its name."""
     day = F.timestamp_seconds(F.lit(1_767_225_600) + F.col("id") * 86_400)
