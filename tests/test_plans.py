@@ -1,6 +1,7 @@
 """Loads, ingestion runs and maintenance are idempotent and keep the table consistent."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,14 @@ def test_curate_missing_twice_adds_nothing(spark, sf001):
     assert spark.sql(f"SELECT count(*) FROM {lk.table_name(lake)}").first()[0] == first
 
 
+def test_loads_write_no_file_beside_a_partitions_data(spark, sf001):
+    lake = tempfile.mkdtemp(prefix="lake-")
+    load.load_forecasts(spark, tables.raw_objects(spark, sf001).limit(3), lake)
+    load.curate_missing(spark, tables.raw_objects(spark, sf001).limit(5), lake)
+    folders = {file.parent for file in Path(lk.curated_root(lake)).rglob("*.parquet")}
+    assert folders and all(file.suffix == ".parquet" for folder in folders for file in folder.iterdir())
+
+
 def test_ingest_run_rerun_adds_nothing(spark, sf001):
     fetches = tables.forecast_fetches(spark, sf001)
     log = tables.ingestion_log(spark, sf001)
