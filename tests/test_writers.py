@@ -153,3 +153,14 @@ def test_partitions_move_where_adding_them_keeps_their_old_folder(spark, lake, m
     monkeypatch.setattr(type(spark), "sql", lambda session, text: None if " ADD IF NOT EXISTS " in text else run(session, text))
     assert maintenance.compact_partitions(spark, lake).count() == 8
     assert {row.files for row in maintenance.files_per_partition(spark, lake).collect()} == {1}
+
+
+def test_moving_partitions_does_not_read_the_whole_table(spark, lake, monkeypatch):
+    configure(spark)
+    for document in ("a.json", "b.json"):
+        load.append_rows(spark, made_up_rows(spark, document), lake)
+    before = lk.curated_table(spark, lake).toPandas()
+    # Only catalogs that keep a partition's old folder need this.
+    monkeypatch.setattr(lk, "_change_partitions", lambda *_: pytest.fail("read all files to find moved partitions"))
+    assert differences(maintenance.compact_partitions(spark, lake).toPandas(), before) == []
+    assert {row.files for row in maintenance.files_per_partition(spark, lake).collect()} == {1}
