@@ -164,3 +164,13 @@ def test_moving_partitions_does_not_read_the_whole_table(spark, lake, monkeypatc
     monkeypatch.setattr(lk, "_change_partitions", lambda *_: pytest.fail("read all files to find moved partitions"))
     assert differences(maintenance.compact_partitions(spark, lake).toPandas(), before) == []
     assert {row.files for row in maintenance.files_per_partition(spark, lake).collect()} == {1}
+
+
+def test_compaction_without_work_lists_files_once(spark, lake, monkeypatch):
+    configure(spark)
+    load.append_rows(spark, made_up_rows(spark, "a.json").coalesce(1), lake)
+    maintenance.compact_partitions(spark, lake)
+    listed, calls = maintenance.files_per_partition, []
+    monkeypatch.setattr(maintenance, "files_per_partition", lambda *given: calls.append(given) or listed(*given))
+    assert maintenance.compact_partitions(spark, lake).count() == 80
+    assert len(calls) == 1
