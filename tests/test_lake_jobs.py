@@ -1,5 +1,6 @@
 """Jobs on a lasting lake: listed and replaced documents, ledger repair, hourly runs and SQL."""
 
+import os
 import tempfile
 
 import pytest
@@ -9,7 +10,7 @@ from hourvault.compare import differences
 from hourvault.functions.documents import canonical_document, digest_text
 from hourvault.operators.curate import flatten_temperature
 from hourvault.plans import ingest, load, maintenance
-from hourvault.sources import files, loaded, tables
+from hourvault.sources import files, loaded, small_files, tables
 from hourvault.sources import lake as lk
 from hourvault.streaming import incremental
 
@@ -199,3 +200,17 @@ def test_sql_names_the_table_in_a_new_catalog(spark, lake):
     count = "SELECT count(*) AS n FROM weather_forecast WHERE location_name = 'Ely'"
     assert lk.lake_sql(spark, lake, count).first().n == 3
     assert spark.catalog.currentDatabase() == database
+
+
+def test_partition_files_are_shown_only_when_all_are_complete(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("a b/%é", 2026, 1), ("a b/%é", 2026, 2), ("", None, 3), (None, None, 4), ("c", 2025, 5)], "place string, year int, n int"
+    )
+    root = str(tmp_path / "table")
+    os.makedirs(root)
+    files = small_files.write_hidden(rows.repartition(1), root, ["place", "year"])
+    assert files.count() == 3
+    assert spark.read.schema(rows.schema).parquet(root).count() == 0
+    small_files.show(files, root)
+    assert sorted(row.n for row in spark.read.schema(rows.schema).parquet(root).collect()) == [1, 2, 3, 4, 5]
+    assert {row.place for row in spark.read.schema(rows.schema).parquet(root).collect()} == {"a b/%é", "c", None}
